@@ -187,3 +187,31 @@ def files_of_kind(exports: Exports, kind: str) -> Exports:
 def files_where(exports: Exports, condition: Column) -> Exports:
     return Exports(files=exports.files.where(condition), clipping_lines=exports.clipping_lines,
                    csv_lines=exports.csv_lines)
+
+
+def resume_load(
+    spark: SparkSession,
+    exports: Exports,
+    store: LibraryStore,
+    *,
+    initial: Library | None = None,
+    label: str = "resume",
+) -> tuple[LoadResult, int] | None:
+    """Continue a stopped load: load only the files after the newest committed snapshot.
+
+    Returns None when every file is already covered.
+    """
+    last = store.latest()
+    rest = exports if last is None or last["last_file_id"] is None else files_where(
+        exports, F.col("file_id") > F.lit(last["last_file_id"])
+    )
+    if rest.files.limit(1).count() == 0:
+        return None
+    return run_load(spark, rest, store, initial=initial, label=label)
+
+
+def leave_partial_snapshot(store: LibraryStore) -> None:
+    """Write the books of the next snapshot without committing it, as a crash would."""
+    last = store.latest()
+    n = (last["snapshot"] if last else 0) + 1
+    store.read(check=False).books.write.mode("overwrite").parquet(f"{store.root}/snapshot={n}/books")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,9 +36,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir", None
         )
         if not path:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-            )
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
+                )
+            # A single-machine session without a named folder: use a fresh one.
+            path = tempfile.mkdtemp(prefix="marginalia-checkpoints-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir()
     return path.removeprefix("file:")
