@@ -82,6 +82,17 @@ def title_name(title: Column) -> Column:
     )
 
 
+def title_name_as_cut(title: Column) -> Column:
+    """The original tool's name: the text before the last '(' less one character,
+    whatever that character is; the whole line without a group."""
+    before = _before_last_paren(title)
+    return (
+        F.when(~title_has_authors(title), title)
+        .when(before == "", F.lit(None).cast("string"))
+        .otherwise(before.substr(F.lit(1), F.length(before) - 1))
+    )
+
+
 def title_is_bad(title: Column) -> Column:
     return title_has_authors(title) & (_before_last_paren(title) == "")
 

@@ -49,13 +49,14 @@ def structure_clipping_blocks(records: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_blocks(records: DataFrame) -> DataFrame:
+def _parsed_blocks(records: DataFrame, *, legacy: bool = False) -> DataFrame:
     blocks = clip.with_metadata_parts(structure_blocks(records), F.col("metadata"))
     meta = clip.metadata_fields(F.col("metadata"))
     title = F.col("title")
+    name = clip.title_name_as_cut(title) if legacy else clip.title_name(title)
     parsed = blocks.select(
         "*",
-        clip.title_name(title).alias("name"),
+        name.alias("name"),
         clip.title_authors(title).alias("authors"),
         clip.title_is_bad(title).alias("bad_title"),
         meta["matched"].alias("meta_ok"),
@@ -65,7 +66,11 @@ def _parsed_blocks(records: DataFrame) -> DataFrame:
         ),
         meta["time_text"].alias("time_text"),
     )
-    parsed = parsed.withColumn("_time_parts", clip.time_parts(F.col("time_text")))
+    time_text = F.col("time_text")
+    if legacy:
+        # The original parser knew upper-case AM and PM only.
+        time_text = F.when(~time_text.rlike(r" (am|pm)\z"), time_text)
+    parsed = parsed.withColumn("_time_parts", clip.time_parts(time_text))
     return parsed.withColumn("ts", clip.time_from_parts(F.col("_time_parts"))).drop("_time_parts", "_meta_parts")
 
 
@@ -89,12 +94,15 @@ class Staged:
     mentions: DataFrame  # MENTION_COLUMNS
     rejects: DataFrame  # file_id, rec_seq, path, reason, raw
     skipped: DataFrame  # file_id, rec_seq: two-line records
+    reject_books: DataFrame | None = None  # file_id, rec_seq, reason, isbn, name, authors
 
 
-def clipping_outcomes(records: DataFrame, files: DataFrame) -> DataFrame:
+def clipping_outcomes(records: DataFrame, files: DataFrame, *, legacy: bool = False) -> DataFrame:
     """Every clippings record with its parse and its reason (NULL when valid)."""
     paths = files.select("file_id", "path")
-    return _parsed_blocks(records).withColumn("reason", _clipping_reason()).join(paths, "file_id", "left")
+    return _parsed_blocks(records, legacy=legacy).withColumn("reason", _clipping_reason()).join(
+        paths, "file_id", "left"
+    )
 
 
 def clipping_mentions_from(outcomes: DataFrame, *, origin: Column | None = None) -> DataFrame:
@@ -113,8 +121,8 @@ def clipping_mentions_from(outcomes: DataFrame, *, origin: Column | None = None)
     )
 
 
-def _csv_outcomes(exports: Exports) -> tuple[DataFrame, DataFrame]:
-    records = highlight_csv.csv_records(exports)
+def _csv_outcomes(exports: Exports, *, legacy: bool = False) -> tuple[DataFrame, DataFrame]:
+    records = highlight_csv.csv_records(exports, strip_bom=not legacy)
     formats = highlight_csv.detect_csv_formats(exports, records)
     data = highlight_csv.read_highlight_csv_records(exports, records, formats)
     v1 = F.col("format") == "csv_v1"
@@ -159,7 +167,7 @@ def _csv_outcomes(exports: Exports) -> tuple[DataFrame, DataFrame]:
 
 
 def stage(exports: Exports, *, clippings_records: DataFrame | None = None,
-          clippings_origin: Column | None = None, include_csv: bool = True) -> Staged:
+          clippings_origin: Column | None = None, include_csv: bool = True, legacy: bool = False) -> Staged:
     """Parse every export of a load into mentions, rejects and skipped records."""
     checkpoint_dir(exports.files.sparkSession)
     files = exports.files
@@ -169,16 +177,19 @@ def stage(exports: Exports, *, clippings_records: DataFrame | None = None,
         clippings_records = frame_pieces(clipping_file_lines(exports))
     # Materialised once: several branches read it, and filters on the parsed
     # columns would otherwise repeat the whole parse.
-    outcomes = clipping_outcomes(clippings_records, files).checkpoint(eager=True)
+    outcomes = clipping_outcomes(clippings_records, files, legacy=legacy).checkpoint(eager=True)
     clip_mentions = clipping_mentions_from(outcomes, origin=clippings_origin)
     clip_rejects = outcomes.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped")).select(
         "file_id", "rec_seq", "path", "reason", "raw"
     )
     skipped = outcomes.where(F.col("reason") == "skipped").select("file_id", "rec_seq")
+    clip_books = outcomes.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped")).select(
+        "file_id", "rec_seq", "reason", F.lit("").alias("isbn"), "name", "authors"
+    )
     if not include_csv:
-        return Staged(mentions=clip_mentions, rejects=clip_rejects, skipped=skipped)
+        return Staged(mentions=clip_mentions, rejects=clip_rejects, skipped=skipped, reject_books=clip_books)
 
-    csv_data, formats = _csv_outcomes(exports)
+    csv_data, formats = _csv_outcomes(exports, legacy=legacy)
     csv_data = csv_data.checkpoint(eager=True)
     formats = formats.checkpoint(eager=True)
     csv_mentions = csv_data.where(F.col("reason").isNull()).select(
@@ -207,4 +218,8 @@ def stage(exports: Exports, *, clippings_records: DataFrame | None = None,
     )
     mentions = clip_mentions.unionByName(csv_mentions).select(*MENTION_COLUMNS)
     rejects = clip_rejects.unionByName(csv_rejects).unionByName(header_rejects)
-    return Staged(mentions=mentions, rejects=rejects, skipped=skipped)
+    csv_books = csv_data.where(F.col("reason").isNotNull()).select(
+        "file_id", "rec_seq", "reason", "isbn", "name", "authors"
+    )
+    return Staged(mentions=mentions, rejects=rejects, skipped=skipped,
+                  reject_books=clip_books.unionByName(csv_books))

@@ -75,11 +75,19 @@ def load(
     *,
     staged: Staged | None = None,
     report_files: DataFrame | None = None,
+    book_only: DataFrame | None = None,
 ) -> LoadResult:
-    """Load the exports onto a stored library; nothing is written."""
+    """Load the exports onto a stored library; nothing is written.
+
+    ``book_only`` rows (file_id, rec_seq, isbn, name, authors) take part in book
+    resolution but carry no annotation.
+    """
     staged = stage(exports) if staged is None else staged
     mentions = staged.mentions
-    resolution = resolve_books(mentions, stored.books)
+    book_mentions = mentions.select("file_id", "rec_seq", "isbn", "name", "authors")
+    if book_only is not None:
+        book_mentions = book_mentions.unionByName(book_only.select("file_id", "rec_seq", "isbn", "name", "authors"))
+    resolution = resolve_books(book_mentions, stored.books)
     book_map = resolution.book_map.checkpoint(eager=True)
     with_books = mentions.join(book_map, ["file_id", "rec_seq"])
     rows = ann.merge_rows(with_books, stored.annotations)

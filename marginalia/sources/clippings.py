@@ -33,13 +33,10 @@ def clipping_file_lines(exports: Exports) -> DataFrame:
     return exports.clipping_lines.join(ids, "file_id", "left_semi")
 
 
-def frame_pieces(lines: DataFrame, *, legacy_edges: bool = False) -> DataFrame:
-    """Cut line tables (file_id, line_no, line) into records.
+def cut_pieces(lines: DataFrame) -> DataFrame:
+    """Cut line tables (file_id, line_no, line) at the separators, without trimming.
 
-    Returns file_id, rec_seq (from 1 in file order), raw, first_line_no and
-    last_line_no (the lines holding the record's first and last character).
-    Leading CR, LF and U+FEFF and trailing CR and LF are removed from each piece,
-    CRLF becomes LF, and empty pieces are dropped.
+    Returns file_id, piece_no (from 0), piece, first_line_no and last_line_no.
     """
     cut = lines.select(
         "file_id", "line_no", F.split(F.coalesce("line", F.lit("")), _SEPARATOR_RE, -1).alias("frags")
@@ -66,6 +63,18 @@ def frame_pieces(lines: DataFrame, *, legacy_edges: bool = False) -> DataFrame:
         F.min(F.when(F.col("frag").rlike(r"[^\r\n\x{FEFF}]"), F.col("line_no"))).alias("first_line_no"),
         F.max(F.when(F.col("frag").rlike(r"[^\r\n]"), F.col("line_no"))).alias("last_line_no"),
     )
+    return pieces
+
+
+def frame_pieces(lines: DataFrame) -> DataFrame:
+    """Cut line tables (file_id, line_no, line) into records.
+
+    Returns file_id, rec_seq (from 1 in file order), raw, first_line_no and
+    last_line_no (the lines holding the record's first and last character).
+    Leading CR, LF and U+FEFF and trailing CR and LF are removed from each piece,
+    CRLF becomes LF, and empty pieces are dropped.
+    """
+    pieces = cut_pieces(lines)
     stripped = F.regexp_replace(F.regexp_replace("piece", _EDGE_START, ""), _EDGE_END, "")
     pieces = pieces.select(
         "file_id",
@@ -78,6 +87,31 @@ def frame_pieces(lines: DataFrame, *, legacy_edges: bool = False) -> DataFrame:
     return numbered.select("file_id", "rec_seq", "raw", "first_line_no", "last_line_no")
 
 
+def frame_pieces_as_scanned(lines: DataFrame) -> DataFrame:
+    """Records cut the way the original single-machine scanner cut them.
+
+    After a separator one character is skipped blindly, then at most one CR, LF
+    or U+FEFF, then at most one more where the record starts; trailing CR and LF
+    are removed only before a separator; a final piece left empty by the skips is
+    no record; CR stays everywhere else. Empty records are kept (they fail later).
+    """
+    pieces = cut_pieces(lines)
+    last = pieces.groupBy("file_id").agg(F.max("piece_no").alias("_last"))
+    pieces = pieces.join(last, "file_id")
+    one = r"\A[\r\n\x{FEFF}]"
+    after_sep = F.regexp_replace(F.regexp_replace("piece", r"(?s)\A.", ""), one, "")
+    start = F.when(F.col("piece_no") > 0, after_sep).otherwise(F.col("piece"))
+    is_last = F.col("piece_no") == F.col("_last")
+    pieces = pieces.select(
+        "file_id", "piece_no", "first_line_no", "last_line_no", is_last.alias("_is_last"), start.alias("_start")
+    ).where(~(F.col("_is_last") & (F.col("_start") == "")))
+    raw = F.regexp_replace("_start", one, "")
+    raw = F.when(F.col("_is_last"), raw).otherwise(F.regexp_replace(raw, _EDGE_END, ""))
+    pieces = pieces.select("file_id", "piece_no", "first_line_no", "last_line_no", raw.alias("raw"))
+    numbered = dense_number(pieces, out="rec_seq", order_by=["piece_no"], partition_by=["file_id"])
+    return numbered.select("file_id", "rec_seq", "raw", "first_line_no", "last_line_no")
+
+
 def frame_clipping_records(exports: Exports) -> DataFrame:
     """One row per clippings record: file_id, rec_seq, raw, first_line_no, last_line_no."""
     return frame_pieces(clipping_file_lines(exports))

@@ -42,10 +42,12 @@ HEADER_V2 = (
 FIELD_COUNT = {"csv_v1": len(HEADER_V1), "csv_v2": len(HEADER_V2)}
 
 
-def csv_file_lines(exports: Exports) -> DataFrame:
+def csv_file_lines(exports: Exports, *, strip_bom: bool = True) -> DataFrame:
     """Lines of the export files of kind 'csv', one leading U+FEFF removed per file."""
     ids = exports.files.where(F.col("kind") == "csv").select("file_id")
     lines = exports.csv_lines.join(ids, "file_id", "left_semi")
+    if not strip_bom:
+        return lines.select("file_id", "line_no", F.coalesce("line", F.lit("")).alias("line"))
     firsts = lines.groupBy("file_id").agg(F.min("line_no").alias("_first_no"))
     return lines.join(firsts, "file_id").select(
         "file_id",
@@ -91,10 +93,10 @@ def _line_states(lines: DataFrame) -> DataFrame:
     )
 
 
-def csv_records(exports: Exports) -> DataFrame:
+def csv_records(exports: Exports, *, strip_bom: bool = True) -> DataFrame:
     """Every CSV record, header included: file_id, record_no (from 1), text, fields,
     n_fields, raw, first_line_no, last_line_no."""
-    lines = _line_states(csv_file_lines(exports))
+    lines = _line_states(csv_file_lines(exports, strip_bom=strip_bom))
     blank = (F.col("line") == "") | (F.col("line") == "\r")
     lines = lines.where(F.col("in_quote") | ~blank).withColumn(
         "_starts", F.when(~F.col("in_quote"), 1).otherwise(0)
