@@ -13,6 +13,7 @@ from pyspark.sql.functions import pandas_udf
 from marginalia.functions.location import location_json, location_json_extra_members, location_json_problem
 from marginalia.functions.text import nfc
 from marginalia.operators.numbering import running_aggregate
+from marginalia.session import materialize
 
 _NON_ASCII = r"[^\x00-\x7F]"
 
@@ -318,7 +319,7 @@ def near_duplicate_highlights(
         F.sequence(F.lit(0), F.lit(n_hash - 1)),
         lambda j: F.array_min(F.transform("hs", lambda x: F.xxhash64(x, j))),
     )
-    docs = docs.withColumn("sig", sig).checkpoint(eager=True)
+    docs = docs.withColumn("sig", sig).transform(materialize)
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("key")),

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from marginalia.operators.components import book_key_links, connected_components, isbn_node, name_node
 from marginalia.operators.numbering import dense_number
 from marginalia.operators.replay import _NEW_BASE, REPLAY_SCHEMA, replay_component
+from marginalia.session import materialize
 
 
 @dataclass(frozen=True)
@@ -247,7 +248,7 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
             ),
             F.coalesce("has_mentions", F.lit(False)).alias("has_mentions"),
         )
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     m = m.join(comps, "component")
     s = s.join(comps, "component")
@@ -256,7 +257,7 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
     sm = m.where("simple")
     ss = s.where(F.col("simple") & F.col("has_mentions"))
     simple_books, simple_flags, _ = _simple_resolution(sm, ss)
-    simple_books = simple_books.checkpoint(eager=True)
+    simple_books = simple_books.transform(materialize)
     simple_map = sm.join(simple_books.select("component", "stored_id", "created_file_id", "created_rec_seq"),
                          "component").select("file_id", "rec_seq", "stored_id", "created_file_id", "created_rec_seq")
 
@@ -271,7 +272,7 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
         "isbn", "name", "authors",
     )
     replayed = am.unionByName(ast).groupBy("component").applyInPandas(replay_component, REPLAY_SCHEMA)
-    replayed = replayed.checkpoint(eager=True)
+    replayed = replayed.transform(materialize)
     rp_books = replayed.where(F.col("kind") == "book")
     rp_map = replayed.where(F.col("kind") == "mention").select(
         "component", "file_id", "rec_seq", "book_ref"
@@ -284,7 +285,7 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
         rp_books.where(F.col("book_ref") >= F.lit(_NEW_BASE)).select("file_id", "rec_seq")
     )
     top = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
-    created = dense_number(created, out="id", order_by=["file_id", "rec_seq"], start=top + 1).checkpoint(eager=True)
+    created = dense_number(created, out="id", order_by=["file_id", "rec_seq"], start=top + 1).transform(materialize)
 
     # Final ids.
     simple_final = simple_books.join(

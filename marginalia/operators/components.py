@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from marginalia.session import materialize
 
 MAX_ROUNDS = 64
 
@@ -36,10 +37,8 @@ def book_key_links(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node string of its component: node, component."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint(
-        eager=True
-    )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).transform(materialize)
+    labels = nodes.select("node", F.col("node").alias("label")).transform(materialize)
     for _ in range(MAX_ROUNDS):
         # Every node takes the smallest label among itself and its neighbours ...
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
@@ -54,7 +53,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                 F.col("a.node").alias("node"),
                 F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
             )
-            .checkpoint(eager=True)
+            .transform(materialize)
         )
         changed = jumped.join(labels, "node").where(jumped["label"] != labels["label"]).limit(1).count()
         labels = jumped

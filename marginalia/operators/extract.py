@@ -17,7 +17,7 @@ from marginalia.functions.isbn import isbn_from_url
 from marginalia.functions.location import empty_location, make_location
 from marginalia.functions.text import is_blank
 from marginalia.schemas import MENTION_COLUMNS
-from marginalia.session import checkpoint_dir
+from marginalia.session import materialize, checkpoint_dir
 from marginalia.sources import highlight_csv
 from marginalia.sources.clippings import MAX_RECORD_BYTES, frame_pieces
 from marginalia.sources.tables import Exports
@@ -177,7 +177,7 @@ def stage(exports: Exports, *, clippings_records: DataFrame | None = None,
         clippings_records = frame_pieces(clipping_file_lines(exports))
     # Materialised once: several branches read it, and filters on the parsed
     # columns would otherwise repeat the whole parse.
-    outcomes = clipping_outcomes(clippings_records, files, legacy=legacy).checkpoint(eager=True)
+    outcomes = clipping_outcomes(clippings_records, files, legacy=legacy).transform(materialize)
     clip_mentions = clipping_mentions_from(outcomes, origin=clippings_origin)
     clip_rejects = outcomes.where(F.col("reason").isNotNull() & (F.col("reason") != "skipped")).select(
         "file_id", "rec_seq", "path", "reason", "raw"
@@ -190,8 +190,8 @@ def stage(exports: Exports, *, clippings_records: DataFrame | None = None,
         return Staged(mentions=clip_mentions, rejects=clip_rejects, skipped=skipped, reject_books=clip_books)
 
     csv_data, formats = _csv_outcomes(exports, legacy=legacy)
-    csv_data = csv_data.checkpoint(eager=True)
-    formats = formats.checkpoint(eager=True)
+    csv_data = csv_data.transform(materialize)
+    formats = formats.transform(materialize)
     csv_mentions = csv_data.where(F.col("reason").isNull()).select(
         "file_id",
         "rec_seq",

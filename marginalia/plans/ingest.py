@@ -28,6 +28,7 @@ from marginalia.sources import tables
 from marginalia.sources.clippings import concatenated_stream_lines, frame_pieces
 from marginalia.sources.library import Library, LibraryStore, empty_library, parse_annotations
 from marginalia.sources.tables import Exports
+from marginalia.session import materialize
 
 
 class RejectedRecord(RuntimeError):
@@ -88,12 +89,12 @@ def load(
     if book_only is not None:
         book_mentions = book_mentions.unionByName(book_only.select("file_id", "rec_seq", "isbn", "name", "authors"))
     resolution = resolve_books(book_mentions, stored.books)
-    book_map = resolution.book_map.checkpoint(eager=True)
+    book_map = resolution.book_map.transform(materialize)
     with_books = mentions.join(book_map, ["file_id", "rec_seq"])
     rows = ann.merge_rows(with_books, stored.annotations)
     merged = ann.collapse(rows)
     top = stored.annotations.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
-    merged = ann.assign_new_ids(merged, top).checkpoint(eager=True)
+    merged = ann.assign_new_ids(merged, top).transform(materialize)
 
     touched = merged.where(F.col("stored_id").isNotNull()).select(F.col("stored_id").alias("id"))
     untouched = stored.annotations.join(touched, "id", "left_anti")

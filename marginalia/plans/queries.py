@@ -24,7 +24,7 @@ from marginalia.operators.extract import Staged, stage
 from marginalia.operators.extract import structure_clipping_blocks as _blocks
 from marginalia.operators.numbering import dense_number
 from marginalia.plans import ingest as ing
-from marginalia.session import checkpoint_dir, configure, scratch_path
+from marginalia.session import materialize, checkpoint_dir, configure, scratch_path
 from marginalia.sources import highlight_csv, tables
 from marginalia.sources.clippings import frame_clipping_records as _frame
 from marginalia.sources.library import Library, LibraryStore, empty_library
@@ -50,12 +50,12 @@ def _staged(spark: SparkSession, folder: str) -> Staged:
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return _cached(spark, folder, "records", lambda: _frame(_exports(spark, folder)).checkpoint(eager=True))
+    return _cached(spark, folder, "records", lambda: _frame(_exports(spark, folder)).transform(materialize))
 
 
 def _csv_records(spark: SparkSession, folder: str) -> DataFrame:
     return _cached(
-        spark, folder, "csv_records", lambda: highlight_csv.csv_records(_exports(spark, folder)).checkpoint(eager=True)
+        spark, folder, "csv_records", lambda: highlight_csv.csv_records(_exports(spark, folder)).transform(materialize)
     )
 
 
@@ -252,9 +252,7 @@ def book_identity_log(spark: SparkSession, folder: str) -> DataFrame:
 def _link_nodes(spark: SparkSession, folder: str) -> DataFrame:
     return _cached(
         spark, folder, "link_nodes",
-        lambda: bk.link_components(_staged(spark, folder).mentions, _stored(spark, folder).books).checkpoint(
-            eager=True
-        ),
+        lambda: bk.link_components(_staged(spark, folder).mentions, _stored(spark, folder).books).transform(materialize),
     )
 
 
