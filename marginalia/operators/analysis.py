@@ -76,7 +76,17 @@ def repeated_export_files(files: DataFrame, lines: DataFrame, records: DataFrame
     recs = running_aggregate(recs, "h1", out="p1", order_by=["rec_seq"], partition_by=["file_id"], how="bit_xor")
     recs = running_aggregate(recs, "h2", out="p2", order_by=["rec_seq"], partition_by=["file_id"], how="bit_xor")
     counts = recs.groupBy("file_id").agg(F.max("rec_seq").alias("n_rec"))
-    recs = recs.join(counts, "file_id").join(kinds, "file_id")
+    # Files with lines but no records have the empty prefix, which every file with
+    # records begins with.
+    with_lines = texts.select("file_id").join(counts, "file_id", "left").select(
+        "file_id", F.coalesce("n_rec", F.lit(0)).alias("n_rec")
+    )
+    empty_prefix = with_lines.select(
+        "file_id", F.lit(0).cast("long").alias("rec_seq"), F.lit(0).cast("long").alias("p1"),
+        F.lit(0).cast("long").alias("p2"), "n_rec",
+    )
+    recs = recs.join(counts, "file_id").select("file_id", "rec_seq", "p1", "p2", "n_rec").unionByName(empty_prefix)
+    recs = recs.join(kinds, "file_id")
     whole = recs.where(F.col("rec_seq") == F.col("n_rec")).select(
         F.col("file_id").alias("earlier_file_id"), "kind", "path", F.col("n_rec").alias("rec_seq"), "p1", "p2"
     )

@@ -59,7 +59,9 @@ def merge_rows(mentions: DataFrame, stored: DataFrame | None) -> DataFrame:
         normalize_location(F.col("location")).alias("location"), "ts", "origin", "type",
     )
     if stored is not None:
-        st = stored_participants(stored).select(
+        # Only stored keys the load touches take part; the rest stay as stored.
+        touched = mentions.select(*KEY).distinct()
+        st = stored_participants(stored.join(touched, KEY, "left_semi")).select(
             F.lit(_STORED_SEQ).cast("long").alias("file_id"),
             F.lit(_STORED_SEQ).cast("long").alias("rec_seq"),
             F.col("id").alias("stored_id"),

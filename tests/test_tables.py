@@ -75,3 +75,56 @@ def test_written_snapshot_reads_back(spark, folder):
 
     before = canonical_annotations(q.read_library(spark, folder))
     assert sorted(written.collect()) == sorted(before.select(*written.columns).collect())
+
+
+def _highlights(spark, folder):
+    from marginalia.plans.queries import _load_empty
+
+    ann = _load_empty(spark, folder).library.annotations
+    return [(r.id, r.book_id, r.text, r.type) for r in ann.select("id", "book_id", "text", "type").collect()]
+
+
+def test_superseded_highlights_match_brute_force(spark, folder):
+    rows = [r for r in _highlights(spark, folder) if r[3] == "highlight"]
+    expected = set()
+    for a in rows:
+        for b in rows:
+            if a[1] == b[1] and a[0] != b[0] and a[2] and a[2] in b[2] and len(b[2]) > len(a[2]):
+                expected.add((a[1], a[0], b[0]))
+    got = {tuple(r) for r in q.superseded_highlights(spark, folder).select("book_id", "short_id", "long_id").collect()}
+    assert got == expected
+
+
+def _shingles(text):
+    words = text.lower().split()
+    return {" ".join(words[i : i + 3]) for i in range(len(words) - 2)}
+
+
+def test_near_duplicate_highlights_meet_the_allowed_error(spark, folder):
+    rows = [r for r in _highlights(spark, folder) if r[3] == "highlight"]
+    sh = {r[0]: _shingles(r[2]) for r in rows}
+    must = set()
+    for a in rows:
+        for b in rows:
+            if a[1] == b[1] and a[0] < b[0] and sh[a[0]] and sh[b[0]]:
+                s = len(sh[a[0]] & sh[b[0]]) / len(sh[a[0]] | sh[b[0]])
+                if s >= 0.9:
+                    must.add((a[0], b[0]))
+    got = {(r.id_a, r.id_b): r.similarity for r in q.near_duplicate_highlights(spark, folder).collect()}
+    assert must <= set(got)
+    for (a, b), s in got.items():
+        exact = len(sh[a] & sh[b]) / len(sh[a] | sh[b])
+        assert abs(s - exact) < 1e-12 and s >= 0.7
+
+
+def test_text_variant_collisions_match_brute_force(spark, folder):
+    import unicodedata
+    from collections import defaultdict
+
+    groups = defaultdict(list)
+    for i, book, text, _ in _highlights(spark, folder):
+        norm = " ".join(unicodedata.normalize("NFC", text.replace("\r\n", "\n")).split())
+        groups[(book, norm)].append(i)
+    expected = {(k[0], k[1], tuple(sorted(v))) for k, v in groups.items() if len(v) >= 2}
+    got = {(r.book_id, r.normal_text, tuple(r.ids)) for r in q.text_variant_collisions(spark, folder).collect()}
+    assert got == expected
