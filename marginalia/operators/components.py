@@ -53,10 +53,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                 F.col("a.node").alias("node"),
                 F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
             )
+            .join(labels.withColumnRenamed("label", "before"), "node")
             .transform(materialize)
         )
-        changed = jumped.join(labels, "node").where(jumped["label"] != labels["label"]).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.drop("before")
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))

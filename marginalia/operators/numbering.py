@@ -38,13 +38,21 @@ def running_aggregate(
     partition_by: Sequence[str] = (),
     how: str = "sum",
     inclusive: bool = True,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int | None = None,
+    keep_chunk: bool = False,
+    dedupe: bool = False,
 ) -> DataFrame:
     """Add ``out``: the running ``how`` of ``value`` in ``order_by`` order per partition.
 
     ``order_by[-1]`` must be a non-negative integral column; earlier order columns
     are compared first. ``inclusive=False`` leaves the current row out, giving
     NULL (``max``) or 0 (``sum``, ``bit_xor``) on a partition's first row.
+
+    With ``keep_chunk`` the helper column ``_chunk`` stays on the result, and a
+    following call over the same partition and order reuses it, so Spark keeps
+    the rows where they are instead of shuffling them again. With ``dedupe``,
+    rows equal in the partition and order columns are kept once (they must be
+    copies), in the same shuffle.
     """
     agg, combine = _COMBINE[how]
     part = list(partition_by)
@@ -52,10 +60,14 @@ def running_aggregate(
     fine = order_by[-1]
     chunk_keys = part + coarse + ["_chunk"]
     value_col = value if isinstance(value, Column) else F.col(value)
+    chunk_rows = chunk_rows or DEFAULT_CHUNK_ROWS
 
-    rows = df.withColumn("_chunk", F.floor(F.col(fine) / F.lit(chunk_rows))).withColumn(
-        "_value", value_col
-    )
+    rows = df
+    if "_chunk" not in rows.columns:
+        rows = rows.withColumn("_chunk", F.floor(F.col(fine) / F.lit(chunk_rows)))
+        if dedupe:
+            rows = rows.repartition(*chunk_keys).dropDuplicates([*chunk_keys, fine])
+    rows = rows.withColumn("_value", value_col)
     totals = rows.groupBy(*chunk_keys).agg(agg("_value").alias("_total"))
     before = Window.partitionBy(*part).orderBy(*coarse, "_chunk").rowsBetween(
         Window.unboundedPreceding, -1
@@ -64,11 +76,12 @@ def running_aggregate(
     within = Window.partitionBy(*chunk_keys).orderBy(fine).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1
     )
-    return (
+    result = (
         rows.join(offsets, chunk_keys)
         .withColumn(out, combine(F.col("_offset"), agg("_value").over(within)))
-        .drop("_chunk", "_value", "_offset")
+        .drop("_value", "_offset")
     )
+    return result if keep_chunk else result.drop("_chunk")
 
 
 def dense_number(
@@ -78,7 +91,7 @@ def dense_number(
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
     start: int | Column = 1,
-    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_rows: int | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, ... (plus ``start - 1``) in ``order_by`` order per partition.
 

@@ -53,10 +53,27 @@ def stored_library_from_tables(spark: SparkSession, folder: str) -> Library:
     return Library(books=books, annotations=parse_annotations(raw))
 
 
-def ingest_report(files: DataFrame, staged: Staged, existed: DataFrame) -> DataFrame:
-    """Per export file: inserted, updated, skipped and rejected counts (zeros included)."""
-    counts = existed.groupBy("file_id").agg(
-        F.count_if(~F.col("existed")).alias("inserted"), F.count_if(F.col("existed")).alias("updated")
+def ingest_report(files: DataFrame, staged: Staged, merged: DataFrame) -> DataFrame:
+    """Per export file: inserted, updated, skipped and rejected counts (zeros included).
+
+    A mention inserts exactly when it is the first mention of a key that was not
+    stored, so inserts are counted from the merged keys; every other valid
+    mention of the file is an update.
+    """
+    inserted = (
+        merged.where(F.col("stored_id").isNull())
+        .groupBy(F.col("first_file_id").alias("file_id"))
+        .agg(F.count(F.lit(1)).alias("n_inserted"))
+    )
+    counts = (
+        staged.mentions.groupBy("file_id")
+        .agg(F.count(F.lit(1)).alias("n_valid"))
+        .join(inserted, "file_id", "left")
+        .select(
+            "file_id",
+            F.coalesce("n_inserted", F.lit(0)).alias("inserted"),
+            (F.col("n_valid") - F.coalesce("n_inserted", F.lit(0))).alias("updated"),
+        )
     )
     skipped = staged.skipped.groupBy("file_id").agg(F.count(F.lit(1)).alias("skipped"))
     rejected = staged.rejects.groupBy("file_id").agg(F.count(F.lit(1)).alias("rejected"))
@@ -103,7 +120,7 @@ def load(
     )
     existed = ann.mention_existed(with_books, merged)
     files = exports.files if report_files is None else report_files
-    report = ingest_report(files, staged, existed)
+    report = ingest_report(files, staged, merged)
     library = Library(books=resolution.books, annotations=annotations)
     return LoadResult(
         library=library,

@@ -42,7 +42,7 @@ def _cached(spark: SparkSession, folder: str, key: str, build):
 def _exports(spark: SparkSession, folder: str) -> tables.Exports:
     configure(spark)
     checkpoint_dir(spark)
-    return tables.read_exports(spark, folder)
+    return _cached(spark, folder, "exports", lambda: tables.with_unique_lines(tables.read_exports(spark, folder)))
 
 
 def _staged(spark: SparkSession, folder: str) -> Staged:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginalia.operators.numbering import dense_number, running_aggregate
+from marginalia.session import materialize
 from marginalia.sources.tables import Exports
 
 # Ten '=' characters end a clippings record.
@@ -83,6 +84,9 @@ def frame_pieces(lines: DataFrame) -> DataFrame:
         "last_line_no",
         F.replace(stripped, F.lit("\r\n"), F.lit("\n")).alias("raw"),
     ).where(F.col("raw") != "")
+    # Written once: numbering needs the count of kept pieces per chunk, which is
+    # then a small partial aggregate over the stored pieces.
+    pieces = materialize(pieces, "pieces")
     numbered = dense_number(pieces, out="rec_seq", order_by=["piece_no"], partition_by=["file_id"])
     return numbered.select("file_id", "rec_seq", "raw", "first_line_no", "last_line_no")
 
@@ -103,11 +107,13 @@ def frame_pieces_as_scanned(lines: DataFrame) -> DataFrame:
     start = F.when(F.col("piece_no") > 0, after_sep).otherwise(F.col("piece"))
     is_last = F.col("piece_no") == F.col("_last")
     pieces = pieces.select(
-        "file_id", "piece_no", "first_line_no", "last_line_no", is_last.alias("_is_last"), start.alias("_start")
+        "file_id", "piece_no", "first_line_no", "last_line_no", is_last.alias("_is_last"),
+        start.alias("_start"),
     ).where(~(F.col("_is_last") & (F.col("_start") == "")))
     raw = F.regexp_replace("_start", one, "")
     raw = F.when(F.col("_is_last"), raw).otherwise(F.regexp_replace(raw, _EDGE_END, ""))
     pieces = pieces.select("file_id", "piece_no", "first_line_no", "last_line_no", raw.alias("raw"))
+    pieces = materialize(pieces, "pieces")
     numbered = dense_number(pieces, out="rec_seq", order_by=["piece_no"], partition_by=["file_id"])
     return numbered.select("file_id", "rec_seq", "raw", "first_line_no", "last_line_no")
 

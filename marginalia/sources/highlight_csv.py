@@ -61,17 +61,25 @@ def csv_file_lines(exports: Exports, *, strip_bom: bool = True) -> DataFrame:
 
 
 def _line_states(lines: DataFrame) -> DataFrame:
-    """Add in_quote: whether the line starts inside a quoted field."""
-    flags = lines.withColumn(
-        "_from_start", csvf.ends_in_quote_from_field_start(F.col("line")).cast("int")
-    ).withColumn("_from_quote", csvf.ends_in_quote_from_inside_quotes(F.col("line")).cast("int"))
+    """file_id, line_no, blank, in_quote (whether the line starts inside a quoted field).
+
+    The scans run over these narrow columns only; the line text is not shuffled.
+    """
+    flags = lines.select(
+        "file_id",
+        "line_no",
+        ((F.col("line") == "") | (F.col("line") == "\r")).alias("blank"),
+        csvf.ends_in_quote_from_field_start(F.col("line")).cast("int").alias("_from_start"),
+        csvf.ends_in_quote_from_inside_quotes(F.col("line")).cast("int").alias("_from_quote"),
+    )
     # The line maps a start state s (0 field start, 1 inside quotes) to the next
     # line's start state: constant when both flags agree, else keep or flip s.
     flags = flags.withColumn("_const", F.col("_from_start") == F.col("_from_quote")).withColumn(
         "_flip", ((F.col("_from_start") == 1) & (F.col("_from_quote") == 0)).cast("long")
     )
     flags = running_aggregate(
-        flags, "_flip", out="_parity", order_by=["line_no"], partition_by=["file_id"], how="bit_xor", inclusive=False
+        flags, "_flip", out="_parity", order_by=["line_no"], partition_by=["file_id"], how="bit_xor", inclusive=False,
+        keep_chunk=True,
     )
     # Latest constant line before this one, encoded with the state it implies
     # relative to the flip parity.
@@ -83,7 +91,8 @@ def _line_states(lines: DataFrame) -> DataFrame:
         ),
     )
     flags = running_aggregate(
-        flags, "_mark", out="_last_mark", order_by=["line_no"], partition_by=["file_id"], how="max", inclusive=False
+        flags, "_mark", out="_last_mark", order_by=["line_no"], partition_by=["file_id"], how="max", inclusive=False,
+        keep_chunk=True,
     )
     state = F.when(F.col("_last_mark").isNull(), F.col("_parity")).otherwise(
         F.pmod(F.col("_last_mark"), F.lit(2)).bitwiseXOR(F.col("_parity"))
@@ -96,12 +105,15 @@ def _line_states(lines: DataFrame) -> DataFrame:
 def csv_records(exports: Exports, *, strip_bom: bool = True) -> DataFrame:
     """Every CSV record, header included: file_id, record_no (from 1), text, fields,
     n_fields, raw, first_line_no, last_line_no."""
-    lines = _line_states(csv_file_lines(exports, strip_bom=strip_bom))
-    blank = (F.col("line") == "") | (F.col("line") == "\r")
-    lines = lines.where(F.col("in_quote") | ~blank).withColumn(
+    text = csv_file_lines(exports, strip_bom=strip_bom)
+    states = _line_states(text)
+    states = states.where(F.col("in_quote") | ~F.col("blank")).withColumn(
         "_starts", F.when(~F.col("in_quote"), 1).otherwise(0)
     )
-    lines = running_aggregate(lines, "_starts", out="record_no", order_by=["line_no"], partition_by=["file_id"])
+    # The chunk column kept by the line-state scans is reused here, so all three
+    # scans share one shuffle of the narrow columns.
+    states = running_aggregate(states, "_starts", out="record_no", order_by=["line_no"], partition_by=["file_id"])
+    lines = text.join(states.select("file_id", "line_no", "record_no"), ["file_id", "line_no"])
     records = lines.groupBy("file_id", "record_no").agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n"

@@ -52,6 +52,18 @@ def read_exports(spark: SparkSession, folder: str) -> Exports:
     )
 
 
+def with_unique_lines(exports: Exports) -> Exports:
+    """The same exports with their (duplicate-free) lines written once under the
+    checkpoint folder, so that every later step scans plain stored lines and the
+    running totals over them aggregate before they shuffle."""
+    from marginalia.session import materialize
+
+    def unique(lines: DataFrame) -> DataFrame:
+        return materialize(lines, "lines")
+
+    return Exports(files=exports.files, clipping_lines=unique(exports.clipping_lines), csv_lines=unique(exports.csv_lines))
+
+
 def with_lines_of_kind(exports: Exports, kind: str) -> Exports:
     """Keep only the export files of one kind."""
     files = exports.files.where(F.col("kind") == kind)

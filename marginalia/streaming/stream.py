@@ -62,7 +62,14 @@ def start_ingest_stream(
         ).dropDuplicates(["file_id"])
         if arrived.limit(1).count() == 0:
             return
-        exports = tables.Exports(files=arrived, clipping_lines=lines.clipping_lines, csv_lines=lines.csv_lines)
+        ids = arrived.select("file_id")
+        exports = tables.with_unique_lines(
+            tables.Exports(
+                files=arrived,
+                clipping_lines=lines.clipping_lines.join(ids, "file_id", "left_semi"),
+                csv_lines=lines.csv_lines.join(ids, "file_id", "left_semi"),
+            )
+        )
         run_load(spark, exports, store, initial=initial, label=label)
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_location)
