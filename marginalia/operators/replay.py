@@ -8,6 +8,8 @@ unit within which mentions can affect each other's book.
 
 from __future__ import annotations
 
+import heapq
+
 import pandas as pd
 from pyspark.sql import types as T
 
@@ -42,20 +44,26 @@ def replay_component(rows: pd.DataFrame) -> pd.DataFrame:
     value, a miss creates a book.
     """
     books: dict[int, list[str]] = {}
-    by_isbn: dict[str, set[int]] = {}
-    by_name: dict[str, set[int]] = {}
+    # Books by ISBN and by name, as heaps of ids with lazy deletion: an entry is
+    # live while the book still carries that key, so the lowest live id is found
+    # in logarithmic time even when very many books share a key.
+    by_isbn: dict[str, list[int]] = {}
+    by_name: dict[str, list[int]] = {}
     created: dict[int, tuple[int, int]] = {}
     out: list[tuple] = []
 
     def index(ref: int, isbn: str, name: str) -> None:
         if isbn:
-            by_isbn.setdefault(isbn, set()).add(ref)
-        by_name.setdefault(name, set()).add(ref)
+            heapq.heappush(by_isbn.setdefault(isbn, []), ref)
+        heapq.heappush(by_name.setdefault(name, []), ref)
 
-    def unindex(ref: int, isbn: str, name: str) -> None:
-        if isbn:
-            by_isbn[isbn].discard(ref)
-        by_name[name].discard(ref)
+    def lowest(heap: list[int] | None, slot: int, key: str) -> int | None:
+        while heap:
+            ref = heap[0]
+            if books[ref][slot] == key:
+                return ref
+            heapq.heappop(heap)
+        return None
 
     stored = rows[rows["is_stored"]]
     for ref, isbn, name, authors in zip(stored["id"], stored["isbn"], stored["name"], stored["authors"]):
@@ -75,19 +83,19 @@ def replay_component(rows: pd.DataFrame) -> pd.DataFrame:
             current_file = file_id
         ref = cache.get((isbn, name))
         if ref is None:
-            candidates = by_isbn.get(isbn) if isbn else None
-            if not candidates:
-                candidates = by_name.get(name)
-            if candidates:
-                ref = min(candidates)
+            hit = lowest(by_isbn.get(isbn), 0, isbn) if isbn else None
+            if hit is None:
+                hit = lowest(by_name.get(name), 1, name)
+            if hit is not None:
+                ref = hit
                 old = books[ref]
                 new = [isbn or old[0], name or old[1], authors or old[2]]
                 for field, before, after in zip(("isbn", "name", "authors"), old, new):
                     if before != after:
                         out.append(("change", ref, file_id, rec_seq, None, None, None, field, before, after))
-                unindex(ref, old[0], old[1])
                 books[ref] = new
-                index(ref, new[0], new[1])
+                if new[0] != old[0] or new[1] != old[1]:
+                    index(ref, new[0], new[1])
             else:
                 ref = next_new
                 next_new += 1
