@@ -52,6 +52,11 @@ def read_exports(spark: SparkSession, folder: str) -> Exports:
     )
 
 
+def read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """clipping_lines and csv_lines of a folder, each line once."""
+    return _lines(_table(spark, folder, "clipping_lines")), _lines(_table(spark, folder, "csv_lines"))
+
+
 def with_unique_lines(exports: Exports) -> Exports:
     """The same exports with their (duplicate-free) lines written once under the
     checkpoint folder, so that every later step scans plain stored lines and the

@@ -51,7 +51,7 @@ def start_ingest_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.parquet(file_list_path)
-    lines = tables.read_exports(spark, lines_folder)
+    clipping_lines, csv_lines = tables.read_lines(spark, lines_folder)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         label = _batch_label(batch_id)
@@ -66,8 +66,8 @@ def start_ingest_stream(
         exports = tables.with_unique_lines(
             tables.Exports(
                 files=arrived,
-                clipping_lines=lines.clipping_lines.join(ids, "file_id", "left_semi"),
-                csv_lines=lines.csv_lines.join(ids, "file_id", "left_semi"),
+                clipping_lines=clipping_lines.join(ids, "file_id", "left_semi"),
+                csv_lines=csv_lines.join(ids, "file_id", "left_semi"),
             )
         )
         run_load(spark, exports, store, initial=initial, label=label)
