@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marginalia.functions.text import is_blank, trim_unicode
+from marginalia.functions.text import trim_unicode
 
 # The authors are the last "(...)" group of a title line: '(' then one or more
 # characters other than ')' then ')'.
@@ -169,7 +169,3 @@ def time_from_parts(parts: Column) -> Column:
         (m <= 59) & (s <= 59),
         F.try_make_timestamp(year, _month_number(month), day.try_cast("int"), hour_value, m, seconds),
     )
-
-
-def third_line_blank(line3: Column) -> Column:
-    return is_blank(line3)

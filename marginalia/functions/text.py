@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-# Unicode white space, as Java's (?U)\s understands it.
-_WS = r"(?U)\s"
 
 
 def is_blank(col: Column) -> Column:

@@ -16,8 +16,6 @@ split by the adaptive skew-join handling instead of landing in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +35,6 @@ def _ts_is_zero(ts: Column) -> Column:
     return (micros >= 0) & (micros < 1_000_000)
 
 
-@dataclass(frozen=True)
-class Merge:
-    """The per-key result of merging a load onto stored annotations."""
-
-    keys: DataFrame  # book_id, text, stored_id, location, ts, origin, type, first_file_id,
-    #                  first_rec_seq, n_mentions, latest_ts, erased_by_file_id, erased_by_rec_seq
-
-
 def stored_participants(stored: DataFrame) -> DataFrame:
     """Stored rows that take part in merging: the lowest id of each (book_id, text)."""
     return stored.groupBy(*KEY).agg(F.min_by(F.struct("*"), "id").alias("r")).select("r.*")

@@ -19,9 +19,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marginalia.operators.components import book_key_links, connected_components, isbn_node, name_node
+from marginalia.operators.components import book_key_links, connected_components, name_node
 from marginalia.operators.numbering import dense_number
 from marginalia.operators.replay import _NEW_BASE, REPLAY_SCHEMA, replay_component
 from marginalia.session import materialize
@@ -261,8 +260,16 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
     simple_map = sm.join(simple_books.select("component", "stored_id", "created_file_id", "created_rec_seq"),
                          "component").select("file_id", "rec_seq", "stored_id", "created_file_id", "created_rec_seq")
 
-    # Other components, replayed in arrival order.
-    am = m.where(~F.col("simple")).select(
+    # Other components, replayed in arrival order. A repeat within one file of a
+    # mention with both an ISBN and a name is always a cache hit (resolution
+    # leaves exactly that pair on the book), so it skips the replay and takes
+    # the book of the file's first such mention.
+    amb = m.where(~F.col("simple"))
+    heads = amb.groupBy("component", "file_id", "isbn", "name").agg(F.min("rec_seq").alias("head_rec_seq"))
+    amb = amb.join(heads, ["component", "file_id", "isbn", "name"])
+    repeat = (F.col("isbn") != "") & (F.col("name") != "") & (F.col("rec_seq") > F.col("head_rec_seq"))
+    repeats = amb.where(repeat).select("component", "file_id", "rec_seq", "head_rec_seq")
+    am = amb.where(~repeat).select(
         "component", F.lit(False).alias("is_stored"), F.lit(None).cast("long").alias("id"),
         "file_id", "rec_seq", "isbn", "name", "authors",
     )
@@ -306,16 +313,19 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
         .unionByName(rp_ids.select(F.col("book_id").alias("id"), "isbn", "name", "authors"))
         .unionByName(untouched)
     )
-    # Stored books in a simple component other than its book cannot exist (at most one).
-    book_map = simple_map.join(
+    # A simple component has exactly one book: its stored one or the one it created.
+    simple_ids = simple_map.join(
         created.select(F.col("file_id").alias("created_file_id"), F.col("rec_seq").alias("created_rec_seq"),
                        F.col("id").alias("new_id")),
         ["created_file_id", "created_rec_seq"], "left",
-    ).select("file_id", "rec_seq", F.coalesce("stored_id", "new_id").alias("book_id")).unionByName(
-        rp_map.join(rp_ids.select("component", "book_ref", "book_id"), ["component", "book_ref"]).select(
-            "file_id", "rec_seq", "book_id"
-        )
+    ).select("file_id", "rec_seq", F.coalesce("stored_id", "new_id").alias("book_id"))
+    replay_ids = rp_map.join(rp_ids.select("component", "book_ref", "book_id"), ["component", "book_ref"]).select(
+        "file_id", "rec_seq", "book_id"
     )
+    repeat_ids = repeats.join(
+        replay_ids.select("file_id", F.col("rec_seq").alias("head_rec_seq"), "book_id"), ["file_id", "head_rec_seq"]
+    ).select("file_id", "rec_seq", "book_id")
+    book_map = simple_ids.unionByName(replay_ids).unionByName(repeat_ids)
 
     if with_changes:
         sb = simple_final.withColumn("book_ref", F.col("book_id"))

@@ -69,12 +69,6 @@ def with_unique_lines(exports: Exports) -> Exports:
     return Exports(files=exports.files, clipping_lines=unique(exports.clipping_lines), csv_lines=unique(exports.csv_lines))
 
 
-def with_lines_of_kind(exports: Exports, kind: str) -> Exports:
-    """Keep only the export files of one kind."""
-    files = exports.files.where(F.col("kind") == kind)
-    return Exports(files=files, clipping_lines=exports.clipping_lines, csv_lines=exports.csv_lines)
-
-
 def read_stored_books(spark: SparkSession, folder: str) -> DataFrame:
     """library_books with NULL text read as ''."""
     books = _table(spark, folder, "library_books")
