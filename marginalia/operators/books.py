@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginalia.operators.components import book_key_links, connected_components, name_node
-from marginalia.operators.numbering import dense_number
+from marginalia.operators.numbering import dense_number, running_aggregate
 from marginalia.operators.replay import _NEW_BASE, REPLAY_SCHEMA, replay_component
 from marginalia.session import materialize
 
@@ -172,8 +172,6 @@ def _simple_resolution(m: DataFrame, s: DataFrame) -> tuple[DataFrame, DataFrame
 
 def _simple_changes(books: DataFrame, flags: DataFrame) -> DataFrame:
     """Field changes made by hits in simple components (book_ref, file_id, rec_seq, ...)."""
-    from pyspark.sql import Window
-
     ev = flags.where(F.col("miss")).join(
         books.select("component", "book_ref", "created_file_id", "created_rec_seq", "s_authors"), "component"
     )
@@ -182,17 +180,15 @@ def _simple_changes(books: DataFrame, flags: DataFrame) -> DataFrame:
         F.col("rec_seq") == F.col("created_rec_seq")
     )
     ev = ev.withColumn("is_creation", is_creation)
-    w = Window.partitionBy("component").orderBy("file_id", "rec_seq")
-    # Authors after each event: the last non-empty value so far, starting from the
-    # stored value (or the creating mention's).
-    ev = ev.withColumn(
-        "_auth", F.when(F.col("authors") != "", F.col("authors"))
-    ).withColumn(
-        "after", F.coalesce(F.last("_auth", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-                            F.col("s_authors"), F.lit(""))
-    ).withColumn(
-        "before", F.coalesce(F.last("_auth", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                             F.col("s_authors"), F.lit(""))
+    # Authors before and after each event: the latest non-empty value so far, as a
+    # two-level running maximum over (file_id, rec_seq, authors) per component.
+    mark = F.when(F.col("authors") != "", F.struct("file_id", "rec_seq", "authors"))
+    ev = running_aggregate(ev, mark, out="_upto", order_by=["file_id", "rec_seq"], partition_by=["component"],
+                           how="max")
+    ev = running_aggregate(ev, mark, out="_before", order_by=["file_id", "rec_seq"], partition_by=["component"],
+                           how="max", inclusive=False)
+    ev = ev.withColumn("after", F.coalesce(F.col("_upto.authors"), F.col("s_authors"), F.lit(""))).withColumn(
+        "before", F.coalesce(F.col("_before.authors"), F.col("s_authors"), F.lit(""))
     )
     authors_changes = ev.where(~F.col("is_creation") & (F.col("before") != F.col("after"))).select(
         "book_ref", "file_id", "rec_seq", F.lit("authors").alias("field"),

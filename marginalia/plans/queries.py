@@ -33,6 +33,8 @@ _memo: dict = {}
 
 
 def _cached(spark: SparkSession, folder: str, key: str, build):
+    configure(spark)
+    checkpoint_dir(spark)
     k = (id(spark), folder, key)
     if k not in _memo:
         _memo[k] = build()
@@ -205,6 +207,7 @@ def stage_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arriving_files(spark: SparkSession, folder: str) -> DataFrame:
     """Export files modified before some file listed ahead of them."""
+    configure(spark)
     return analysis.late_arriving_files(_exports(spark, folder).files)
 
 
@@ -270,6 +273,7 @@ def ambiguous_book_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_book_names(spark: SparkSession, folder: str) -> DataFrame:
     """Stored books sharing one exact name."""
+    configure(spark)
     return analysis.duplicate_book_names(tables.read_stored_books(spark, folder))
 
 
@@ -378,6 +382,7 @@ def load_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_library(spark: SparkSession, folder: str) -> DataFrame:
     """Integrity violations of the stored library tables."""
+    configure(spark)
     books = spark.read.parquet(f"{folder.rstrip('/')}/library_books.parquet")
     notes = tables.read_stored_annotations_raw(spark, folder)
     return analysis.validate_library(books, notes)
