@@ -83,7 +83,7 @@ def title_name(title: Column) -> Column:
 
 
 def title_name_as_cut(title: Column) -> Column:
-    """The original tool's name: the text before the last '(' less one character,
+    """The byte-compatible name: the text before the last '(' less one character,
     whatever that character is; the whole line without a group."""
     before = _before_last_paren(title)
     return (

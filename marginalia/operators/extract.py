@@ -68,7 +68,7 @@ def _parsed_blocks(records: DataFrame, *, legacy: bool = False) -> DataFrame:
     )
     time_text = F.col("time_text")
     if legacy:
-        # The original parser knew upper-case AM and PM only.
+        # Byte-compatible loads accept upper-case AM and PM only.
         time_text = F.when(~time_text.rlike(r" (am|pm)\z"), time_text)
     parsed = parsed.withColumn("_time_parts", clip.time_parts(time_text))
     return parsed.withColumn("ts", clip.time_from_parts(F.col("_time_parts"))).drop("_time_parts", "_meta_parts")

@@ -1,11 +1,11 @@
-"""A load that reproduces the original single-machine tool's results.
+"""A byte-compatible load for libraries built by line-by-line, stop-on-error loading.
 
 Differences from the standard load, all on purpose: records are cut the way the
-original scanner cut them and CR stays in titles and texts; a title loses the
+line-by-line scanner cuts them and CR stays in titles and texts; a title loses the
 character before its last '(' whatever it is; dates with lower-case am/pm fail;
 a BOM before a CSV header makes the header unknown; and the first bad record in
-load order stops the load. Records before it stay loaded, and when the original
-tool stored the failing record's book before failing (a bad metadata line or
+load order stops the load. Records before it stay loaded, and when a line-by-line
+load stores the failing record's book before failing (a bad metadata line or
 date text in clippings, a bad date in CSV), that book is stored as well.
 """
 
@@ -20,7 +20,7 @@ from marginalia.sources.clippings import clipping_file_lines, frame_pieces_as_sc
 from marginalia.sources.library import Library, LibraryStore
 from marginalia.sources.tables import Exports
 
-# Failures that the original tool hit after it had stored the record's book.
+# Failures found only after a line-by-line load has stored the record's book.
 BOOK_STORED_BEFORE_FAILURE = ("bad_metadata", "bad_timestamp", "bad_date")
 
 

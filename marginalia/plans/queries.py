@@ -595,19 +595,19 @@ def approx_hot_books(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_legacy_compatible(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all exports the way the original single-machine tool did, stopping at the first bad record."""
+    """Load all exports byte-compatibly with line-by-line loading, stopping at the first bad record."""
     from marginalia.plans.legacy import legacy_ingest
 
     return legacy_ingest(spark, _exports(spark, folder), _stored(spark, folder),
                          LibraryStore(spark, scratch_path(spark, "library")))
 
 
-# ---- reference SQL -------------------------------------------------------------------
+# ---- SQL statements of some jobs -------------------------------------------------------------------
 
-REFERENCE_SQL = ("frame_clipping_records", "late_arriving_files", "duplicate_book_names", "parse_clipping_titles")
+SQL_STATED = ("frame_clipping_records", "late_arriving_files", "duplicate_book_names", "parse_clipping_titles")
 
 
-def reference_sql(name: str) -> str:
+def stated_sql(name: str) -> str:
     """Plain SQL (DuckDB dialect, tables as views) stating what the named job returns."""
     from importlib import resources
 

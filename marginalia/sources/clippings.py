@@ -92,7 +92,7 @@ def frame_pieces(lines: DataFrame) -> DataFrame:
 
 
 def frame_pieces_as_scanned(lines: DataFrame) -> DataFrame:
-    """Records cut the way the original single-machine scanner cut them.
+    """Records cut the way a line-by-line byte scanner cuts them (byte-compatible loads).
 
     After a separator one character is skipped blindly, then at most one CR, LF
     or U+FEFF, then at most one more where the record starts; trailing CR and LF

@@ -33,7 +33,7 @@ def _merge(spark, values, field):
 @pytest.mark.parametrize(
     "values,expected",
     [([L1, L2], L1), ([E, L1], L1), ([L1, E], E), ([L1, E, L2, L1], L2)],
-    ids=["M1", "M2", "M3", "M4"],
+    ids=["kept_beats_new", "new_fills_empty", "empty_erases", "first_of_last_run"],
 )
 def test_location_survivor(spark, values, expected):
     got = _merge(spark, values, "location").location

@@ -24,15 +24,15 @@ def _mentions(spec):
 
 
 CASES = {
-    "B1": ("(-,A,x) / (1,A,-)", [("1", "A", "x")]),
-    "B2": ("(1,A,x) (1,B,-)", [("1", "B", "x")]),
-    "B3": ("(1,A,x) (2,A,y)", [("2", "A", "y")]),
-    "B4": ("(1,A,x) (1,B,x) (1,A,x)", [("1", "B", "x")]),
-    "B5": ("(1,A,x) (1,B,x) / (-,A,y)", [("1", "B", "x"), ("", "A", "y")]),
-    "B6": ("(-,A,x) (-,A,y)", [("", "A", "x")]),
-    "B7": ("(1,A,z) / (-,A,x) (-,A,y)", [("1", "A", "y")]),
-    "B8": ("(1,A,x) (2,B,y) (2,A,-) / (-,A,z)", [("1", "A", "z"), ("2", "A", "y")]),
-    "B9": ("(-,A,x) / (1,A,x) (1,B,x) / (-,A,x) / (1,A,x) (1,B,x)", [("1", "B", "x"), ("", "A", "x")]),
+    "enrich_by_name": ("(-,A,x) / (1,A,-)", [("1", "A", "x")]),
+    "rename_by_isbn": ("(1,A,x) (1,B,-)", [("1", "B", "x")]),
+    "name_hit_replaces_isbn": ("(1,A,x) (2,A,y)", [("2", "A", "y")]),
+    "cache_hit_stops_rename_back": ("(1,A,x) (1,B,x) (1,A,x)", [("1", "B", "x")]),
+    "old_name_is_forgotten": ("(1,A,x) (1,B,x) / (-,A,y)", [("1", "B", "x"), ("", "A", "y")]),
+    "first_authors_win_in_a_file": ("(-,A,x) (-,A,y)", [("", "A", "x")]),
+    "last_authors_win_once_isbn_known": ("(1,A,z) / (-,A,x) (-,A,y)", [("1", "A", "y")]),
+    "lowest_id_among_equal_names": ("(1,A,x) (2,B,y) (2,A,-) / (-,A,z)", [("1", "A", "z"), ("2", "A", "y")]),
+    "reloading_two_files_adds_a_book": ("(-,A,x) / (1,A,x) (1,B,x) / (-,A,x) / (1,A,x) (1,B,x)", [("1", "B", "x"), ("", "A", "x")]),
 }
 
 

@@ -1,4 +1,4 @@
-"""Jobs over the sf0.001 tables, checked against reference SQL and invariants."""
+"""Jobs over the sf0.001 tables, checked against plain SQL statements and invariants."""
 
 import duckdb
 import pytest
@@ -27,10 +27,10 @@ def _norm(rows):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("name", q.REFERENCE_SQL)
-def test_job_matches_reference_sql(spark, duck, folder, name):
+@pytest.mark.parametrize("name", q.SQL_STATED)
+def test_job_matches_stated_sql(spark, duck, folder, name):
     df = getattr(q, name)(spark, folder)
-    expected = duck.execute(q.reference_sql(name)).fetchall()
+    expected = duck.execute(q.stated_sql(name)).fetchall()
     cols = [d[0] for d in duck.description]
     got = [tuple(r) for r in df.select(*cols).collect()]
     if name == "late_arriving_files":
