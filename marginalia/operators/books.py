@@ -8,7 +8,8 @@ so the work is split by link component:
 * simple components (one name, at most one ISBN, at most one stored book) always
   resolve to a single book; its final ISBN and authors follow from a few
   aggregates over the component's mentions and per-file first occurrences;
-* other components are replayed in arrival order, one group per component.
+* other components are replayed in arrival order, streamed through one task per
+  component (memory holds its books, not its mentions).
 
 Per-file caches decide which repeated mentions are skipped; both paths apply them.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marginalia.operators.components import book_key_links, connected_components, name_node
 from marginalia.operators.numbering import dense_number, running_aggregate
-from marginalia.operators.replay import _NEW_BASE, REPLAY_SCHEMA, replay_component
+from marginalia.operators.replay import _NEW_BASE, REPLAY_SCHEMA, replay_partitions
 from marginalia.session import materialize
 
 
@@ -274,7 +275,13 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
         F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("long").alias("rec_seq"),
         "isbn", "name", "authors",
     )
-    replayed = am.unionByName(ast).groupBy("component").applyInPandas(replay_component, REPLAY_SCHEMA)
+    # Streamed per partition in component order, stored books first, then load order.
+    replayed = (
+        am.unionByName(ast)
+        .repartition("component")
+        .sortWithinPartitions("component", F.col("is_stored").desc(), "file_id", "rec_seq")
+        .mapInPandas(replay_partitions, REPLAY_SCHEMA)
+    )
     replayed = replayed.transform(materialize)
     rp_books = replayed.where(F.col("kind") == "book")
     rp_map = replayed.where(F.col("kind") == "mention").select(

@@ -1,14 +1,17 @@
-"""Arrival-order replay of book resolution for one link component.
+"""Arrival-order replay of book resolution for link components.
 
 Used only for components where resolution is not a plain grouping (several
-names, several ISBNs or several stored books). Spark groups the rows by
-component and hands each group to :func:`replay_component`; a component is the
-unit within which mentions can affect each other's book.
+names, several ISBNs or several stored books). Spark hash-partitions the rows by
+component and sorts each partition (component, stored books first, then mentions
+in load order); :func:`replay_partitions` streams through the sorted batches, so
+memory holds the books of one component and one file's cache, never the
+component's mentions.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import types as T
@@ -31,83 +34,115 @@ REPLAY_SCHEMA = T.StructType(
         T.StructField("new_value", T.StringType()),
     ]
 )
+_COLUMNS = [f.name for f in REPLAY_SCHEMA.fields]
 
 
-def replay_component(rows: pd.DataFrame) -> pd.DataFrame:
-    """Apply the component's mentions one at a time onto its stored books.
-
-    ``rows`` holds stored books (``is_stored`` true, ``id`` set) and mentions
-    (``file_id``, ``rec_seq``). Each file has its own cache from the (isbn, name)
-    a resolution leaves on the book to that book. Without a cache hit, a mention
-    takes the lowest-id book with its ISBN (if it has one and such a book exists),
-    else the lowest-id book with its name; a hit takes every non-empty incoming
-    value, a miss creates a book.
+class ComponentReplay:
+    """Book resolution state of one component, fed rows in arrival order.
+
+    Each file has its own cache from the (isbn, name) a resolution leaves on the
+    book to that book. Without a cache hit, a mention takes the lowest-id book
+    with its ISBN (if it has one and such a book exists), else the lowest-id book
+    with its name; a hit takes every non-empty incoming value, a miss creates a
+    book.
     """
-    books: dict[int, list[str]] = {}
-    # Books by ISBN and by name, as heaps of ids with lazy deletion: an entry is
-    # live while the book still carries that key, so the lowest live id is found
-    # in logarithmic time even when very many books share a key.
-    by_isbn: dict[str, list[int]] = {}
-    by_name: dict[str, list[int]] = {}
-    created: dict[int, tuple[int, int]] = {}
-    out: list[tuple] = []
-
-    def index(ref: int, isbn: str, name: str) -> None:
+
+    def __init__(self, component: str):
+        self.component = component
+        self.books: dict[int, list[str]] = {}
+        # Books by ISBN and by name, as heaps of ids with lazy deletion: an entry is
+        # live while the book still carries that key, so the lowest live id is
+        # found in logarithmic time even when very many books share a key.
+        self.by_isbn: dict[str, list[int]] = {}
+        self.by_name: dict[str, list[int]] = {}
+        self.created: dict[int, tuple[int, int]] = {}
+        self.next_new = _NEW_BASE
+        self.cache: dict[tuple[str, str], int] = {}
+        self.cache_file = None
+
+    def _index(self, ref: int, isbn: str, name: str) -> None:
         if isbn:
-            heapq.heappush(by_isbn.setdefault(isbn, []), ref)
-        heapq.heappush(by_name.setdefault(name, []), ref)
+            heapq.heappush(self.by_isbn.setdefault(isbn, []), ref)
+        heapq.heappush(self.by_name.setdefault(name, []), ref)
 
-    def lowest(heap: list[int] | None, slot: int, key: str) -> int | None:
+    def _lowest(self, heap: list[int] | None, slot: int, key: str) -> int | None:
         while heap:
             ref = heap[0]
-            if books[ref][slot] == key:
+            if self.books[ref][slot] == key:
                 return ref
             heapq.heappop(heap)
         return None
 
-    stored = rows[rows["is_stored"]]
-    for ref, isbn, name, authors in zip(stored["id"], stored["isbn"], stored["name"], stored["authors"]):
-        books[int(ref)] = [isbn, name, authors]
-        index(int(ref), isbn, name)
-
-    mentions = rows[~rows["is_stored"]].sort_values(["file_id", "rec_seq"])
-    next_new = _NEW_BASE
-    cache: dict[tuple[str, str], int] = {}
-    current_file = None
-    for file_id, rec_seq, isbn, name, authors in zip(
-        mentions["file_id"], mentions["rec_seq"], mentions["isbn"], mentions["name"], mentions["authors"]
-    ):
-        file_id, rec_seq = int(file_id), int(rec_seq)
-        if file_id != current_file:
-            cache = {}
-            current_file = file_id
-        ref = cache.get((isbn, name))
+    def stored(self, ref: int, isbn: str, name: str, authors: str) -> None:
+        self.books[ref] = [isbn, name, authors]
+        self._index(ref, isbn, name)
+
+    def mention(self, file_id: int, rec_seq: int, isbn: str, name: str, authors: str, out: list) -> None:
+        if file_id != self.cache_file:
+            self.cache = {}
+            self.cache_file = file_id
+        ref = self.cache.get((isbn, name))
         if ref is None:
-            hit = lowest(by_isbn.get(isbn), 0, isbn) if isbn else None
+            hit = self._lowest(self.by_isbn.get(isbn), 0, isbn) if isbn else None
             if hit is None:
-                hit = lowest(by_name.get(name), 1, name)
+                hit = self._lowest(self.by_name.get(name), 1, name)
             if hit is not None:
                 ref = hit
-                old = books[ref]
+                old = self.books[ref]
                 new = [isbn or old[0], name or old[1], authors or old[2]]
                 for field, before, after in zip(("isbn", "name", "authors"), old, new):
                     if before != after:
-                        out.append(("change", ref, file_id, rec_seq, None, None, None, field, before, after))
-                books[ref] = new
+                        out.append((self.component, "change", ref, file_id, rec_seq, None, None, None,
+                                    field, before, after))
+                self.books[ref] = new
                 if new[0] != old[0] or new[1] != old[1]:
-                    index(ref, new[0], new[1])
+                    self._index(ref, new[0], new[1])
+            else:
+                ref = self.next_new
+                self.next_new += 1
+                self.books[ref] = [isbn, name, authors]
+                self.created[ref] = (file_id, rec_seq)
+                self._index(ref, isbn, name)
+            self.cache[(self.books[ref][0], self.books[ref][1])] = ref
+        out.append((self.component, "mention", ref, file_id, rec_seq, None, None, None, None, None, None))
+
+    def finish(self, out: list) -> None:
+        for ref, (isbn, name, authors) in self.books.items():
+            made = self.created.get(ref, (None, None))
+            out.append((self.component, "book", ref, made[0], made[1], isbn, name, authors, None, None, None))
+
+
+def replay_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replay sorted rows (component, is_stored, id, file_id, rec_seq, isbn, name, authors).
+
+    Rows must arrive grouped by component with its stored books first and its
+    mentions in (file_id, rec_seq) order.
+    """
+    state: ComponentReplay | None = None
+    for batch in batches:
+        out: list[tuple] = []
+        for comp, is_stored, ref, file_id, rec_seq, isbn, name, authors in zip(
+            batch["component"], batch["is_stored"], batch["id"], batch["file_id"], batch["rec_seq"],
+            batch["isbn"], batch["name"], batch["authors"],
+        ):
+            if state is None or comp != state.component:
+                if state is not None:
+                    state.finish(out)
+                state = ComponentReplay(comp)
+            if is_stored:
+                state.stored(int(ref), isbn, name, authors)
             else:
-                ref = next_new
-                next_new += 1
-                books[ref] = [isbn, name, authors]
-                created[ref] = (file_id, rec_seq)
-                index(ref, isbn, name)
-            cache[(books[ref][0], books[ref][1])] = ref
-        out.append(("mention", ref, file_id, rec_seq, None, None, None, None, None, None))
-
-    for ref, (isbn, name, authors) in books.items():
-        made = created.get(ref, (None, None))
-        out.append(("book", ref, made[0], made[1], isbn, name, authors, None, None, None))
-    frame = pd.DataFrame(out, columns=[f.name for f in REPLAY_SCHEMA.fields][1:])
-    frame.insert(0, "component", rows["component"].iloc[0])
-    return frame
+                state.mention(int(file_id), int(rec_seq), isbn, name, authors, out)
+        if out:
+            yield pd.DataFrame(out, columns=_COLUMNS)
+    if state is not None:
+        out = []
+        state.finish(out)
+        yield pd.DataFrame(out, columns=_COLUMNS)
+
+
+def replay_component(rows: pd.DataFrame) -> pd.DataFrame:
+    """Replay one component given as a whole frame (stored books and mentions)."""
+    rows = rows.assign(_order=(~rows["is_stored"]).astype(int)).sort_values(["_order", "file_id", "rec_seq"])
+    frames = list(replay_partitions(iter([rows.drop(columns="_order")])))
+    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=_COLUMNS)
