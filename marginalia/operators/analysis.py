@@ -266,39 +266,61 @@ def text_variant_collisions(annotations: DataFrame) -> DataFrame:
     )
 
 
+def _char_grams(text: Column, length: Column) -> Column:
+    """The distinct substrings of ``length`` characters of ``text``."""
+    return F.array_distinct(
+        F.transform(F.sequence(F.lit(1), F.length(text) - length + 1), lambda i: F.substring(text, i, length))
+    )
+
+
 def superseded_highlights(annotations: DataFrame, gram: int = 8) -> DataFrame:
     """Pairs (short, long) of highlights in one book where short is a proper substring.
 
-    Candidates come from an index of character n-grams: a short text is looked up
-    by its first ``gram`` characters (its whole text when shorter) among the
-    n-grams of the book's longer texts, then checked exactly with ``instr``.
+    Every ``gram``-character substring of a contained text also occurs in the text
+    containing it, so each short text is looked up by its rarest such n-gram in
+    its book (its whole text when it is shorter) among the n-grams of the book's
+    longer texts; candidates are then checked exactly with ``instr``. Probing by
+    the rarest n-gram keeps common openings from pairing every text with every
+    other.
     """
     h = annotations.where((F.col("type") == "highlight") & (F.col("text") != "")).select(
         "id", "book_id", "text", F.length("text").alias("len")
     )
-    probe_len = F.least(F.col("len"), F.lit(gram))
-    shorts = h.select(
-        F.col("id").alias("short_id"), "book_id", F.col("text").alias("short_text"), F.col("len").alias("short_len"),
-        probe_len.alias("l"), F.substring("text", 1, gram).alias("g"),
-    )
-    lengths = shorts.select("book_id", "l").distinct()
-    longs = h.join(lengths, "book_id").where(F.col("len") > F.col("l"))
-    grams = longs.select(
-        F.col("id").alias("long_id"),
-        "book_id",
-        "l",
-        F.explode(
-            F.array_distinct(
-                F.transform(F.sequence(F.lit(1), F.col("len") - F.col("l") + 1), lambda i: F.substring("text", i, F.col("l")))
-            )
-        ).alias("g"),
+    # n-grams of every text long enough, and how many texts of the book hold each.
+    grams = h.where(F.col("len") >= gram).select(
+        "id", "book_id", F.explode(_char_grams(F.col("text"), F.lit(gram))).alias("g")
+    )
+    grams = materialize(grams, "grams")
+    freq = grams.groupBy("book_id", "g").agg(F.count(F.lit(1)).alias("n"))
+    probes_long = (
+        grams.join(freq, ["book_id", "g"])
+        .groupBy("id", "book_id")
+        .agg(F.min_by("g", F.struct("n", "g")).alias("g"))
+        .select(F.col("id").alias("short_id"), "book_id", F.lit(gram).alias("l"), "g")
+    )
+    # Texts shorter than the n-gram length probe with their whole text.
+    tiny = h.where(F.col("len") < gram).select(
+        F.col("id").alias("short_id"), "book_id", F.col("len").alias("l"), F.col("text").alias("g")
+    )
+    tiny_lengths = tiny.select("book_id", "l").distinct()
+    tiny_grams = h.join(tiny_lengths, "book_id").where(F.col("len") > F.col("l")).select(
+        F.col("id").alias("long_id"), "book_id", "l", F.explode(_char_grams(F.col("text"), F.col("l"))).alias("g")
+    )
+    long_grams = grams.select(F.col("id").alias("long_id"), "book_id", F.lit(gram).alias("l"), "g").unionByName(
+        tiny_grams
+    )
+    cand = (
+        probes_long.unionByName(tiny)
+        .join(long_grams, ["book_id", "l", "g"])
+        .where(F.col("short_id") != F.col("long_id"))
+        .select("book_id", "short_id", "long_id")
+        .distinct()
     )
-    cand = shorts.join(grams, ["book_id", "l", "g"]).where(F.col("short_id") != F.col("long_id")).select(
-        "book_id", "short_id", "long_id", "short_text", "short_len"
-    ).distinct()
-    texts = h.select(F.col("id").alias("long_id"), F.col("text").alias("long_text"), F.col("len").alias("long_len"))
+    shorts = h.select(F.col("id").alias("short_id"), F.col("text").alias("short_text"), F.col("len").alias("short_len"))
+    longs = h.select(F.col("id").alias("long_id"), F.col("text").alias("long_text"), F.col("len").alias("long_len"))
     return (
-        cand.join(texts, "long_id")
+        cand.join(shorts, "short_id")
+        .join(longs, "long_id")
         .where((F.col("long_len") > F.col("short_len")) & (F.instr("long_text", F.col("short_text")) > 0))
         .select("book_id", "short_id", "long_id")
     )
