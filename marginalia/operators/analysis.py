@@ -184,12 +184,9 @@ def duplicate_book_names(books: DataFrame) -> DataFrame:
 
 def approx_distinct_annotations(mentions: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated distinct (name, text) pairs per file and overall (file_id NULL)."""
+    # One scan: the rollup's grand total is the row with file_id NULL.
     key = F.xxhash64("name", "text")
-    per_file = mentions.groupBy("file_id").agg(F.approx_count_distinct(key, rsd).cast("double").alias("est_distinct"))
-    overall = mentions.agg(F.approx_count_distinct(key, rsd).cast("double").alias("est_distinct")).select(
-        F.lit(None).cast("long").alias("file_id"), "est_distinct"
-    )
-    return per_file.unionByName(overall)
+    return mentions.rollup("file_id").agg(F.approx_count_distinct(key, rsd).cast("double").alias("est_distinct"))
 
 
 def hot_book_names(mentions: DataFrame, min_share: float = 0.01) -> DataFrame:
