@@ -106,13 +106,11 @@ def repeated_export_files(files: DataFrame, lines: DataFrame, records: DataFrame
 
 def cross_file_duplicates(mentions_with_books: DataFrame) -> DataFrame:
     """(book_id, text) keys whose mentions come from two or more files."""
+    # The set of file ids gives the distinct count too, so one partial aggregate does.
     return (
         mentions_with_books.groupBy("book_id", "text")
-        .agg(
-            F.count_distinct("file_id").alias("n_files"),
-            F.count(F.lit(1)).alias("n_mentions"),
-            F.array_sort(F.collect_set("file_id")).alias("file_ids"),
-        )
+        .agg(F.count(F.lit(1)).alias("n_mentions"), F.array_sort(F.collect_set("file_id")).alias("file_ids"))
+        .select("book_id", "text", F.size("file_ids").cast("long").alias("n_files"), "n_mentions", "file_ids")
         .where(F.col("n_files") >= 2)
     )
 
