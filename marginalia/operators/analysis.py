@@ -206,7 +206,7 @@ def book_annotation_stats(books: DataFrame, annotations: DataFrame) -> DataFrame
         F.count_if(F.col("type") == "note").alias("n_notes"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.count_distinct(F.when(F.col("origin") != "", F.col("origin"))).alias("n_origins"),
+        F.size(F.collect_set(F.when(F.col("origin") != "", F.col("origin")))).alias("n_origins"),
     )
     return books.select(F.col("id").alias("book_id")).join(stats, "book_id", "left").select(
         "book_id",
