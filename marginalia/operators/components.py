@@ -2,18 +2,17 @@
 
 Nodes are the strings 'name:<name>' and 'isbn:<isbn>'; every mention and stored
 book with an ISBN links its name node to its ISBN node. Components are found by
-iterated minimum-label propagation with pointer jumping, one checkpoint per
-round, so the lineage stays short and each round is a pair of joins and an
-aggregate. A component is labelled by its smallest node string.
+rewiring the links into stars, one written table per round, so the lineage stays
+short and each round is a few joins and aggregates. A component is labelled by its
+smallest node.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from marginalia.session import materialize
 
-MAX_ROUNDS = 64
+from marginalia.session import materialize
 
 
 def name_node(name) -> F.Column:
@@ -35,29 +34,50 @@ def book_key_links(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every node with the smallest node string of its component: node, component."""
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).transform(materialize)
-    labels = nodes.select("node", F.col("node").alias("label")).transform(materialize)
-    for _ in range(MAX_ROUNDS):
-        # Every node takes the smallest label among itself and its neighbours ...
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        step = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        # ... and then the label of its label (pointer jumping).
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
+def _stars(links: DataFrame) -> DataFrame:
+    """One round of rewiring. ``links`` and the result have hi > lo; components stay the same.
+
+    First every node's larger neighbours are linked to its smallest one (or to itself),
+    then its smaller ones. Sizes are aggregated before they are joined back, so a node
+    with very many neighbours is split like any skewed join key.
+    """
+    both = links.select(F.col("hi").alias("node"), F.col("lo").alias("other")).unionByName(
+        links.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
+    )
+    least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+    large = (
+        links.withColumnRenamed("lo", "node").join(materialize(least), "node").select("hi", F.col("least").alias("lo")).distinct()
+    ).transform(materialize)
+    lowest = large.groupBy("hi").agg(F.min("lo").alias("least")).transform(materialize)
+    small = large.join(lowest, "hi").where(F.col("lo") != F.col("least")).select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    return lowest.withColumnRenamed("least", "lo").unionByName(small).distinct().transform(materialize)
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """node, component for every node of ``edges`` (src, dst) that is linked to another one.
+
+    Ends when a round changes nothing; the number of rounds grows with the logarithm of
+    the longest chain, not with its length.
+    """
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .distinct()
+        .transform(materialize)
+    )
+    before = None
+    while True:
+        # Links are stars once no centre is itself linked to a smaller node and each node has one centre.
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if state == before or not state[0]:
+            return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+                links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
             )
-            .join(labels.withColumnRenamed("label", "before"), "node")
-            .transform(materialize)
-        )
-        changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
-        labels = jumped.drop("before")
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+        before, links = state, _stars(links)
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its component: node, component."""
+    return nodes.select("node").join(star_components(edges), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -17,12 +19,30 @@ SESSION_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the session settings every job expects (UTC times, adaptive execution)."""
+    """Apply the session settings every job expects and give this package to the executors."""
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's modules to all executors, once for each Spark context.
+
+    Python functions in a plan name their module; executors need not have it installed.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_has_marginalia", None):
+        return
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="marginalia-package-")) / "marginalia.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for module in sorted(package.rglob("*.py")):
+            out.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    context._has_marginalia = True
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
