@@ -53,11 +53,18 @@ def _stars(links: DataFrame) -> DataFrame:
     return lowest.withColumnRenamed("least", "lo").unionByName(small).distinct().transform(materialize)
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node has one centre, and no centre has one itself."""
+    if links.groupBy("hi").count().where("count > 1").isEmpty():
+        return links.join(links.select(F.col("hi").alias("lo")), "lo", "left_semi").isEmpty()
+    return False
+
+
 def star_components(edges: DataFrame) -> DataFrame:
     """node, component for every node of ``edges`` (src, dst) that is linked to another one.
 
-    Ends when a round changes nothing; the number of rounds grows with the logarithm of
-    the longest chain, not with its length.
+    Ends when all links are stars; the number of rounds grows with the logarithm of the
+    longest chain, not with its length.
     """
     links = (
         edges.where(F.col("src") != F.col("dst"))
@@ -65,15 +72,11 @@ def star_components(edges: DataFrame) -> DataFrame:
         .distinct()
         .transform(materialize)
     )
-    before = None
-    while True:
-        # Links are stars once no centre is itself linked to a smaller node and each node has one centre.
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
-                links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
-            )
-        before, links = state, _stars(links)
+    while not _are_stars(links):
+        links = _stars(links)
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+        links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
+    )
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
