@@ -6,15 +6,30 @@ from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-from marginalia.session import configure
+from marginalia.session import configure, materialize
 
 #: Rows in an Arrow batch: texts can be long, so batches are kept short.
 BATCH_ROWS = 1000
 
 
+#: Values that a table may have to be sent to all executors whole; some tens of MB.
+MOST_SENT = 2_000_000
+
+
+def join_texts(documents: DataFrame, notes: DataFrame, on: str, how: str = "inner", lists: str | None = None) -> DataFrame:
+    """Join ``notes`` to documents without shuffling the texts, if the notes are few; else as Spark sees fit.
+
+    ``lists`` names a column of ``notes`` whose elements count as values too.
+    """
+    notes = materialize(notes)
+    values = notes.agg(F.count("*") + (F.coalesce(F.sum(F.size(lists)), F.lit(0)) if lists else 0)).first()[0]
+    return documents.join(F.broadcast(notes) if values <= MOST_SENT else notes, on, how)
+
+
 def prepare(spark):
     """Apply the session settings the text operators rely on."""
     configure(spark)

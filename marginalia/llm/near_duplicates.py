@@ -3,12 +3,13 @@
 A document is its sequence of five-word shingles, each labelled with its occurrence. A
 sketch keeps a few shingles with the least hash values in the order of the text, so two
 documents share sketches if they share shingles in the same order. Documents with a
-sketch in common are compared to one leader of that bucket, not to one another.
+sketch in common are compared to leaders of that bucket, not to one another.
 """
 
 from __future__ import annotations
 
 import zlib
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginalia.llm.columns import join_texts
 from marginalia.llm.words import words_of
 from marginalia.operators.components import star_components
 from marginalia.session import materialize
@@ -133,7 +135,7 @@ def _with_shingles(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             found = [shingles(words_of(t.as_py())).astype(np.uint32).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(found, pa.binary())], names=["doc", "shingles"])
 
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc"), "text").join(wanted, "doc").select("doc", "text").mapInArrow(run, "doc bigint, shingles binary")
+    return join_texts(documents.select(F.col("doc_id").cast("bigint").alias("doc"), "text"), wanted, "doc").select("doc", "text").mapInArrow(run, "doc bigint, shingles binary")
 
 
 def _verified(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
@@ -159,8 +161,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     of their shingles; groups are what such links connect. Texts without words only equal
     the same text; a null text stands alone. Rows without a doc_id are left out.
 
-    In every round each bucket has another leader, and only documents outside the leader's
-    group are compared to it. Rounds go on until one finds no link.
+    In every round each bucket has two leaders, one of them another one each time, and only
+    documents outside a leader's group are compared to it. A bucket is done when all of it
+    is one group; rounds end when one finds no link.
     """
     described = _describe(documents).transform(materialize)
     texts = described.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("sketches").alias("sketches")).transform(materialize)
@@ -169,14 +172,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     entries = entries.join(shared, ["place", "key"]).transform(materialize)
     shingled = _with_shingles(documents, entries.select("doc").distinct()).transform(materialize)
 
-    links = groups = tried = None
-    turn = 0
-    while True:
-        members = entries.withColumn("group", F.col("doc")) if groups is None else entries.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
-        members = members if groups is None else members.transform(materialize)
-        rank = F.col("doc") if not turn else F.xxhash64("doc", "place", F.lit(turn))
-        leaders = members.groupBy("place", "key").agg(F.min_by(F.struct(F.col("doc").alias("leader"), F.col("group").alias("other")), rank).alias("l")).select("place", "key", "l.*")
-        pairs = members.join(materialize(leaders), ["place", "key"]).where("group != other").select("doc", "leader").distinct()
+    links = tried = None
+    members = entries.withColumn("group", F.col("doc"))
+    for turn in count():
+        first, other = F.struct(F.col("doc").alias("leader"), F.col("group").alias("of")), F.xxhash64("doc", "place", F.lit(turn))
+        leaders = members.groupBy("place", "key").agg(
+            F.array(F.min_by(first, "doc"), F.min_by(first, other)).alias("leaders"), F.min("group").alias("a"), F.max("group").alias("b")
+        ).where("a != b").select("place", "key", "leaders").transform(materialize)
+        members = members.join(leaders, ["place", "key"]).transform(materialize)
+        pairs = members.select("doc", "group", F.explode("leaders").alias("l")).where("group != l.of").select("doc", "l.leader").distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["doc", "leader"], "left_anti")
         pairs = pairs.transform(materialize)
@@ -186,10 +190,10 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         tried = pairs if tried is None else tried.unionByName(pairs)
         groups = star_components(links).select(F.col("node").alias("doc"), F.col("component").alias("group")).transform(materialize)
-        turn += 1
+        members = members.drop("group", "leaders").join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
 
     named = texts.select("content", "doc")
-    if groups is not None:
+    if links is not None:
         named = named.join(groups, "doc", "left").select("content", F.coalesce("group", "doc").alias("doc"))
     named = described.select("doc_id", "content").join(materialize(named), "content").select("doc_id", F.col("doc").alias("group_id")).transform(materialize)
     sizes = named.groupBy("group_id").agg(F.count("*").alias("n_documents")).transform(materialize)
@@ -202,4 +206,4 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """``documents`` without those that a document with a smaller doc_id stands for. Rows without a doc_id stay."""
     gone = near_duplicate_groups(documents).where("doc_id != group_id").select("doc_id")
-    return documents.join(materialize(gone), "doc_id", "left_anti").select(*documents.columns)
+    return join_texts(documents, gone, "doc_id", "left_anti").select(*documents.columns)
