@@ -4,8 +4,8 @@ Lines are compared by their words. For lines that differ in one word, every line
 known under its deletion variants: the line without its first word, without its second,
 and so on. Two lines are one replaced word apart if they share a variant with the word
 missing at the same place, and one inserted word apart if a variant of one is the other.
-Only lines that share their first or last words with another line emit variants, as one
-edit can't touch both ends.
+Only lines that share their first or last half with another line emit variants, as one
+edit can't touch both.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginalia.llm.columns import add_column
+from marginalia.llm.columns import add_column, join_texts
 from marginalia.llm.words import words_of
 from marginalia.session import materialize
 
@@ -23,8 +23,6 @@ from marginalia.session import materialize
 LEAST_WORDS = 3
 #: Lines from this length on also count as repeats if they differ in one word.
 LEAST_WORDS_NEAR = 10
-#: Words at each end that find possible partners; at most half of LEAST_WORDS_NEAR.
-END_WORDS = 5
 
 ORDER = "struct<doc_id:bigint,line_no:int>"
 
@@ -33,8 +31,23 @@ def _hash(words: list[bytes]) -> int:
     return xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
 
 
+def end_hashes(words: list[bytes]) -> list[int]:
+    """Hashes of the first and the last words of a line, about half of them at most; none for short lines.
+
+    Lengths of ends are LEAST_WORDS_NEAR / 2 and its doubles. A line that just reaches the next
+    length also has the ends of the shorter one, which a line with one word less has.
+    """
+    n, size = len(words), LEAST_WORDS_NEAR // 2
+    if n < 2 * size:
+        return []
+    while 4 * size <= n:
+        size *= 2
+    sizes = [size, size // 2] if n == 2 * size > LEAST_WORDS_NEAR else [size]
+    return [_hash([end, *part]) for k in sizes for end, part in ((b"<", words[:k]), (b">", words[-k:]))]
+
+
 def line_table(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no, hash, head and tail (hashes of both ends; null for short lines) of all lines that count."""
+    """doc_id, line_no, hash and ends (see ``end_hashes``) of all lines that count."""
 
     def run(batches):
         for batch in batches:
@@ -43,22 +56,19 @@ def line_table(documents: DataFrame) -> DataFrame:
                 for i, line in enumerate((text.as_py() or "").split("\n")):
                     words = words_of(line)
                     if len(words) >= LEAST_WORDS:
-                        near = len(words) >= LEAST_WORDS_NEAR
-                        rows.append((doc, i, _hash(words), _hash(words[:END_WORDS]) if near else None, _hash(words[-END_WORDS:]) if near else None))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "line_no", "hash", "head", "tail"])
+                        rows.append((doc, i, _hash(words), end_hashes(words)))
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "line_no", "hash", "ends"])
 
-    return documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(run, "doc_id bigint, line_no int, hash bigint, head bigint, tail bigint")
+    return documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(run, "doc_id bigint, line_no int, hash bigint, ends array<bigint>")
 
 
 def _with_possible_partner(first: DataFrame) -> DataFrame:
     """The distinct lines that share an end with a different line."""
-    ends = first.where(F.col("head").isNotNull()).select(
-        "hash", "at", F.explode(F.array(F.struct(F.lit(0).alias("end"), F.col("head").alias("key")), F.struct(F.lit(1).alias("end"), F.col("tail").alias("key")))).alias("e")
-    ).select("hash", "at", "e.*")
-    shared = ends.groupBy("end", "key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("end", "key")
-    return ends.join(materialize(shared), ["end", "key"]).select("hash", "at").distinct()
+    ends = first.select("hash", "at", F.explode("ends").alias("end"))
+    shared = ends.groupBy("end").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("end")
+    return ends.join(materialize(shared), "end").select("hash", "at").distinct()
 
 
 def _variants(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -77,7 +87,7 @@ def _variants(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                     ("hash", pa.int64()), ("at", pa.struct([("doc_id", pa.int64()), ("line_no", pa.int32())])), ("words", pa.string()), ("keys", pa.list_(pa.int64())),
                 ]))
 
-    return documents.select("doc_id", "text").join(materialize(lines), "doc_id").select("doc_id", "text", "line_nos").mapInArrow(
+    return join_texts(documents.select("doc_id", "text"), lines, "doc_id", lists="line_nos").select("doc_id", "text", "line_nos").mapInArrow(
         run, f"hash bigint, at {ORDER}, words string, keys array<bigint>"
     )
 
@@ -96,17 +106,15 @@ def one_edit_apart(a, b):
 def _near_repeats(documents: DataFrame, first: DataFrame) -> DataFrame:
     """hash of each distinct line that has an earlier line one word apart."""
     lines = _variants(documents, _with_possible_partner(first)).transform(materialize)
-    variants = lines.select("hash", "at", F.posexplode("keys").alias("place", "key")).transform(materialize)
-    whole, cut = variants.where("place = 0"), variants.where("place > 0")
-    earliest = F.min(F.struct("at", "hash")).alias("other")
-    found = (
-        cut.join(materialize(cut.groupBy("key", "place").agg(earliest)), ["key", "place"]).select("hash", "at", "other")
-        .unionByName(cut.join(materialize(whole.groupBy("key").agg(earliest)), "key").select("hash", "at", "other"))
-        .unionByName(whole.join(materialize(cut.groupBy("key").agg(earliest)), "key").select("hash", "at", "other"))
-        .where("other.at < at")
-        .select("hash", F.col("other.hash").alias("other"))
-        .distinct()
-    )
+    cut = lines.select("hash", "at", F.posexplode("keys").alias("place", "key")).where("place > 0")
+    # Lines with one word replaced: the earliest that lacks a word at the same place.
+    earliest = cut.groupBy("key", "place").agg(F.min(F.struct("at", "hash")).alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    replaced = cut.join(materialize(earliest), ["key", "place"]).select("hash", "at", "other")
+    # Lines with one word more than another one; the later of both goes.
+    other = F.struct(F.col("at"), F.col("hash"))
+    longer = cut.select("key", other.alias("long")).join(lines.select(F.col("hash").alias("key"), other.alias("short")), "key")
+    added = longer.select(F.greatest("long", "short").alias("late"), F.least("long", "short").alias("other")).select("late.hash", "late.at", "other")
+    found = replaced.unionByName(added).where("other.at < at").select("hash", F.col("other.hash").alias("other")).distinct()
     words = lines.select("hash", "words")
     return (
         found.join(words, "hash")
@@ -127,7 +135,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     lines = line_table(documents).transform(materialize)
     at = F.struct("doc_id", "line_no")
-    first = lines.groupBy("hash").agg(F.min(at).alias("at"), F.first("head").alias("head"), F.first("tail").alias("tail")).transform(materialize)
+    first = lines.groupBy("hash").agg(F.min(at).alias("at"), F.first("ends").alias("ends")).transform(materialize)
     near = _near_repeats(documents, first).withColumn("near", F.lit(True)).transform(materialize)
     kept = first.select("hash", "at").join(near, "hash", "left").where("near is null").select("at", F.lit(True).alias("kept"))
     of_document = lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("counted"))
@@ -155,6 +163,6 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
         return values
 
-    joined = documents.drop("n_removed").join(materialize(repeats), "doc_id", "left")
+    joined = join_texts(documents.drop("n_removed"), repeats, "doc_id", "left", lists="_lines")
     columns = [c if c != "text" else F.col("_cut").alias("text") for c in documents.drop("n_removed").columns]
     return add_column(joined, "_cut", "string", start).select(*columns, F.coalesce(F.size("_lines"), F.lit(0)).alias("n_removed"))
