@@ -21,8 +21,8 @@ _FIELD_COMMA = rf'(?:"{_QUOTED}"[^,]*+|[^,"][^,]*+|),'
 ENDS_IN_QUOTE_FROM_FIELD_START = rf'\A(?:{_FIELD_COMMA})*+"{_QUOTED}\z'
 ENDS_IN_QUOTE_FROM_INSIDE_QUOTES = rf'\A(?:{_QUOTED}\z|{_QUOTED}"[^,]*+,(?:{_FIELD_COMMA})*+"{_QUOTED}\z)'
 
-# One field token with the comma before it (none for the first field).
-FIELD_TOKEN = rf'(?:^|,)(?:"{_QUOTED}"[^,]*+|[^,]*+)'
+# One field with the comma before it; the record's first field is given one too.
+FIELD_TOKEN = rf',(?:"{_QUOTED}"[^,]*+|[^,]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED})"(.*)\z'
 
 
@@ -36,11 +36,10 @@ def ends_in_quote_from_inside_quotes(line: Column) -> Column:
 
 def record_fields(record: Column) -> Column:
     """The fields of one record's text (CRLF already made LF), quotes removed."""
-    tokens = F.regexp_extract_all(record, F.lit(FIELD_TOKEN), 0)
-    tokens = F.when(record == "", F.array(F.lit(""))).otherwise(tokens)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_TOKEN), 0)
 
-    def unquote(token: Column, idx: Column) -> Column:
-        bare = F.when(idx > 0, F.substring(token, 2, 1 << 30)).otherwise(token)
+    def unquote(token: Column) -> Column:
+        bare = F.substr(token, F.lit(2))
         return F.when(
             bare.rlike(_QUOTED_FIELD),
             F.concat(

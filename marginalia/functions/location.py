@@ -51,7 +51,7 @@ def location_json_problem(text: Column) -> Column:
     v = F.try_parse_json(text)
     member_bad = [
         F.when(
-            F.try_variant_get(v, f"$.{n}", "string").isNotNull()
+            F.array_contains(F.json_object_keys(text), n)
             & ~F.coalesce(
                 F.schema_of_variant(F.try_variant_get(v, f"$.{n}", "variant")).isin(
                     "BIGINT", "INT", "SMALLINT", "TINYINT"

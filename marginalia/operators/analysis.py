@@ -200,13 +200,19 @@ def hot_book_names(mentions: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def book_annotation_stats(books: DataFrame, annotations: DataFrame) -> DataFrame:
-    stats = annotations.groupBy("book_id").agg(
+    # One row for each origin of a book first, so that no set of origins is ever gathered.
+    by_origin = annotations.groupBy("book_id", F.nullif("origin", F.lit("")).alias("origin")).agg(
         F.count(F.lit(1)).alias("n_annotations"),
         F.count_if(F.col("type") == "highlight").alias("n_highlights"),
         F.count_if(F.col("type") == "note").alias("n_notes"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-        F.size(F.collect_set(F.when(F.col("origin") != "", F.col("origin")))).alias("n_origins"),
+    )
+    stats = by_origin.groupBy("book_id").agg(
+        *(F.sum(c).alias(c) for c in ("n_annotations", "n_highlights", "n_notes")),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count("origin").alias("n_origins"),
     )
     return books.select(F.col("id").alias("book_id")).join(stats, "book_id", "left").select(
         "book_id",

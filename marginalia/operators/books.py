@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marginalia.operators.components import book_key_links, connected_components, name_node
 from marginalia.operators.numbering import dense_number, running_aggregate
-from marginalia.operators.replay import _NEW_BASE, REPLAY_SCHEMA, replay_partitions
+from marginalia.operators.replay import NOT_SET, REPLAY_SCHEMA, _NEW_BASE, replay_partitions
 from marginalia.session import materialize
 
 
@@ -267,12 +267,12 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
     repeat = (F.col("isbn") != "") & (F.col("name") != "") & (F.col("rec_seq") > F.col("head_rec_seq"))
     repeats = amb.where(repeat).select("component", "file_id", "rec_seq", "head_rec_seq")
     am = amb.where(~repeat).select(
-        "component", F.lit(False).alias("is_stored"), F.lit(None).cast("long").alias("id"),
+        "component", F.lit(False).alias("is_stored"), F.lit(NOT_SET).cast("long").alias("id"),
         "file_id", "rec_seq", "isbn", "name", "authors",
     )
     ast = s.where(~F.col("simple") & F.col("has_mentions")).select(
         "component", F.lit(True).alias("is_stored"), "id",
-        F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("long").alias("rec_seq"),
+        F.lit(NOT_SET).cast("long").alias("file_id"), F.lit(NOT_SET).cast("long").alias("rec_seq"),
         "isbn", "name", "authors",
     )
     # Streamed per partition in component order, stored books first, then load order.

@@ -34,6 +34,8 @@ REPLAY_SCHEMA = T.StructType(
         T.StructField("new_value", T.StringType()),
     ]
 )
+# Stands for a missing id, file or record: with NULLs pandas would turn 64-bit ids into floats.
+NOT_SET = -1
 _COLUMNS = [f.name for f in REPLAY_SCHEMA.fields]
 
 
@@ -108,7 +110,7 @@ class ComponentReplay:
 
     def finish(self, out: list) -> None:
         for ref, (isbn, name, authors) in self.books.items():
-            made = self.created.get(ref, (None, None))
+            made = self.created.get(ref, (NOT_SET, NOT_SET))
             out.append((self.component, "book", ref, made[0], made[1], isbn, name, authors, None, None, None))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +48,13 @@ class LoadResult:
 
 
 def stored_library_from_tables(spark: SparkSession, folder: str) -> Library:
-    """The library stored by earlier loads, as library_books and library_annotations."""
-    books = tables.read_stored_books(spark, folder)
+    """The library stored by earlier loads, as library_books and library_annotations; empty if neither exists."""
+    try:
+        books = tables.read_stored_books(spark, folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_library(spark)
     raw = tables.read_stored_annotations_raw(spark, folder)
     return Library(books=books, annotations=parse_annotations(raw))
 

@@ -6,7 +6,7 @@ and returns a DataFrame. Jobs that load a library write it as snapshots under a
 fresh folder inside ``spark.checkpoint.dir`` and return what was written.
 
 Within one session, the staged load of a folder is computed once and shared by
-the jobs that read it.
+the jobs that read it, until a file of the folder changes.
 """
 
 from __future__ import annotations
@@ -32,10 +32,16 @@ from marginalia.sources.library import Library, LibraryStore, empty_library
 _memo: dict = {}
 
 
+def _files_of(spark: SparkSession, folder: str) -> int:
+    """A hash of the paths, sizes and times of the files that hold the folder's tables."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return hash(tuple(sorted(files.select("path", "length", "modificationTime").collect())))
+
+
 def _cached(spark: SparkSession, folder: str, key: str, build):
     configure(spark)
     checkpoint_dir(spark)
-    k = (id(spark), folder, key)
+    k = (spark.sparkContext.applicationId, folder, _files_of(spark, folder), key)
     if k not in _memo:
         _memo[k] = build()
     return _memo[k]
@@ -44,7 +50,7 @@ def _cached(spark: SparkSession, folder: str, key: str, build):
 def _exports(spark: SparkSession, folder: str) -> tables.Exports:
     configure(spark)
     checkpoint_dir(spark)
-    return _cached(spark, folder, "exports", lambda: tables.with_unique_lines(tables.read_exports(spark, folder)))
+    return _cached(spark, folder, "exports", lambda: tables.read_exports(spark, folder))
 
 
 def _staged(spark: SparkSession, folder: str) -> Staged:
@@ -208,7 +214,7 @@ def stage_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def late_arriving_files(spark: SparkSession, folder: str) -> DataFrame:
     """Export files modified before some file listed ahead of them."""
     configure(spark)
-    return analysis.late_arriving_files(_exports(spark, folder).files)
+    return analysis.late_arriving_files(tables.read_exports(spark, folder).files)
 
 
 def repeated_export_files(spark: SparkSession, folder: str) -> DataFrame:

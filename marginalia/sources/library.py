@@ -116,7 +116,9 @@ class LibraryStore:
     def commits(self) -> DataFrame:
         try:
             return self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise  # an unreadable log must not pass for an empty library
             return self.spark.createDataFrame([], COMMITS)
 
     def latest(self) -> dict | None:

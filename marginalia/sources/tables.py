@@ -24,16 +24,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _lines(df: DataFrame) -> DataFrame:
-    # Rows equal in (file_id, line_no) are copies of one line: keep one.
-    return (
-        df.select(
-            F.col("file_id").cast("long"),
-            F.col("line_no").cast("long"),
-            F.col("line").cast("string"),
-        )
-        .where(F.col("file_id").isNotNull() & F.col("line_no").isNotNull())
-        .dropDuplicates(["file_id", "line_no"])
-    )
+    return df.select(F.col("file_id").cast("long"), F.col("line_no").cast("long"), F.col("line").cast("string"))
 
 
 def read_exports(spark: SparkSession, folder: str) -> Exports:
@@ -53,22 +44,10 @@ def read_exports(spark: SparkSession, folder: str) -> Exports:
 
 
 def read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """clipping_lines and csv_lines of a folder, each line once."""
+    """clipping_lines and csv_lines of a folder; each has one row for a line."""
     return _lines(_table(spark, folder, "clipping_lines")), _lines(_table(spark, folder, "csv_lines"))
 
 
-def with_unique_lines(exports: Exports) -> Exports:
-    """The same exports with their (duplicate-free) lines written once under the
-    checkpoint folder, so that every later step scans plain stored lines and the
-    running totals over them aggregate before they shuffle."""
-    from marginalia.session import materialize
-
-    def unique(lines: DataFrame) -> DataFrame:
-        return materialize(lines, "lines")
-
-    return Exports(files=exports.files, clipping_lines=unique(exports.clipping_lines), csv_lines=unique(exports.csv_lines))
-
-
 def read_stored_books(spark: SparkSession, folder: str) -> DataFrame:
     """library_books with NULL text read as ''."""
     books = _table(spark, folder, "library_books")

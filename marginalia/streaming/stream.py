@@ -16,14 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginalia.plans.ingest import run_load
 from marginalia.schemas import REPORT
+from marginalia.session import materialize
 from marginalia.sources import tables
 from marginalia.sources.library import Library, LibraryStore
 
 _FILES_SCHEMA = "file_id long, path string, kind string, device string, modified_at timestamp"
 
 
-def _batch_label(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+def _batch_label(checkpoint_location: str, batch_id: int) -> str:
+    """Names a batch of one stream: each stream counts its batches in its own checkpoint."""
+    return f"{checkpoint_location.rstrip('/')}#batch-{batch_id}"
 
 
 def start_ingest_stream(
@@ -45,7 +47,9 @@ def start_ingest_stream(
     """
     folder, _, pattern = file_list_path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(_FILES_SCHEMA)
-    if pattern.endswith(".parquet"):
+    listed = [] if "*" in pattern else spark.read.parquet(file_list_path).inputFiles()
+    one_file = len(listed) == 1 and listed[0].endswith(f"/{pattern}")  # Spark itself writes a table as a folder
+    if one_file or ("*" in pattern and pattern.endswith(".parquet")):
         reader = reader.option("pathGlobFilter", pattern)
         file_list_path = folder
     if files_per_batch:
@@ -54,7 +58,7 @@ def start_ingest_stream(
     clipping_lines, csv_lines = tables.read_lines(spark, lines_folder)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        label = _batch_label(batch_id)
+        label = _batch_label(checkpoint_location, batch_id)
         if store.has_label(label):
             return
         arrived = batch.select(
@@ -63,13 +67,13 @@ def start_ingest_stream(
         if arrived.limit(1).count() == 0:
             return
         ids = arrived.select("file_id")
-        exports = tables.with_unique_lines(
-            tables.Exports(
-                files=arrived,
-                clipping_lines=clipping_lines.join(ids, "file_id", "left_semi"),
-                csv_lines=csv_lines.join(ids, "file_id", "left_semi"),
-            )
-        )
+        first, last = arrived.agg(F.min("file_id"), F.max("file_id")).first()
+
+        def of_batch(lines: DataFrame) -> DataFrame:
+            # The range reaches the scan, which skips row groups of other files.
+            return materialize(lines.where(F.col("file_id").between(first, last)).join(ids, "file_id", "left_semi"), "lines")
+
+        exports = tables.Exports(files=arrived, clipping_lines=of_batch(clipping_lines), csv_lines=of_batch(csv_lines))
         run_load(spark, exports, store, initial=initial, label=label)
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_location)
@@ -98,8 +102,8 @@ def run_stream_to_completion(
 
 def stream_report(store: LibraryStore) -> DataFrame:
     """The per-file report of every committed batch, one row per processed file."""
-    snapshots = [r["snapshot"] for r in store.commits().select("snapshot").collect()]
-    out = store.spark.createDataFrame([], REPORT)
-    for n in sorted(snapshots):
-        out = out.unionByName(store.read_table(n, "report").select(*REPORT.fieldNames()))
-    return out
+    commits = store.commits().select("snapshot")
+    if commits.isEmpty():
+        return store.spark.createDataFrame([], REPORT)
+    reports = store.spark.read.option("basePath", store.root).parquet(f"{store.root}/snapshot=*/report")
+    return reports.join(commits, "snapshot", "left_semi").select(*REPORT.fieldNames())

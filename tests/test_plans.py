@@ -8,7 +8,6 @@ import pytest
 from marginalia.plans import queries as q
 from marginalia.plans.ingest import annotation_rows, load
 from marginalia.sources.library import empty_library
-from marginalia.sources.tables import with_unique_lines
 
 from .conftest import make_exports
 from .samples import DEVICE_TXT, V1_CSV, V2_CSV
@@ -46,7 +45,7 @@ def test_load_does_not_depend_on_partition_count(spark):
     try:
         for parts in ("3", "11"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            res = load(with_unique_lines(ex), empty_library(spark))
+            res = load(ex, empty_library(spark))
             results.append(sorted(tuple(r) for r in annotation_rows(res.library).collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)

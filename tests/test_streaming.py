@@ -34,7 +34,7 @@ def test_stream_in_several_batches_equals_batch_and_survives_restart(spark):
     run()
     assert store.commits().count() == 3
     batch = LibraryStore(spark, f"{root}/batch")
-    run_load(spark, tables.with_unique_lines(ex), batch)
+    run_load(spark, ex, batch)
     assert sorted(annotation_rows(store.read()).collect()) == sorted(annotation_rows(batch.read()).collect())
     report = sorted(tuple(r) for r in stream_report(store).collect())
     assert report == [(1, "device.txt", 2, 1, 1, 0), (2, "v1.csv", 0, 1, 0, 0), (3, "v2.csv", 1, 0, 0, 0)]
@@ -43,3 +43,17 @@ def test_stream_in_several_batches_equals_batch_and_survives_restart(spark):
     run()
     assert store.commits().count() == 3
     assert sorted(annotation_rows(store.read()).collect()) == sorted(annotation_rows(batch.read()).collect())
+
+
+def test_table_in_a_folder_and_a_second_stream_lose_no_file(spark):
+    ex = make_exports(spark, [(1, "device.txt", "clippings", DEVICE_TXT), (2, "v1.csv", "csv", V1_CSV)])
+    root = scratch_path(spark, "test-folders")
+    store = LibraryStore(spark, f"{root}/library")
+    for file_id in (1, 2):
+        folder = f"{root}/{file_id}"
+        ex.files.where(F.col("file_id") == file_id).write.parquet(f"{folder}/export_files.parquet")
+        ex.clipping_lines.write.parquet(f"{folder}/clipping_lines.parquet")
+        ex.csv_lines.write.parquet(f"{folder}/csv_lines.parquet")
+        start_ingest_stream(spark, f"{folder}/export_files.parquet", folder, store, f"{root}/checkpoint-{file_id}").awaitTermination()
+    assert store.commits().count() == 2
+    assert sorted(r.file_id for r in stream_report(store).collect()) == [1, 2]
