@@ -40,7 +40,11 @@ class PieceEncoder:
         self.cost = {piece: -self.library.get_score(i) for i, piece in plain}
         if joined := next((p for _, p in plain if re.search(f"[^{SPACE}]{SPACE}", p)), None):
             raise ValueError(f"the piece {joined!r} goes on after a word's end")
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew with the single space, the one word that is no text of its own to the library."""
+        self.known: dict[str, bytes] = {SPACE: np.array(self.merge(SPACE), "<u4").tobytes()}
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word, by the agenda of its adjacent pairs."""
@@ -74,7 +78,7 @@ class PieceEncoder:
         """Ids of each text; none for null and empty ones."""
         split = [self._words(text) if text else [] for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known = {}
+            self._forget()
         known = self.known
         new = list({word for words in split for word in words if word not in known})
         for word, expected in zip(new, self.library.encode([w[1:].replace(SPACE, " ") for w in new], num_threads=1), strict=True):
