@@ -34,7 +34,7 @@ def book_key_links(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def _stars(links: DataFrame) -> DataFrame:
+def _stars(links: DataFrame, rows: int) -> DataFrame:
     """One round of rewiring. ``links`` and the result have hi > lo; components stay the same.
 
     First every node's larger neighbours are linked to its smallest one (or to itself),
@@ -45,35 +45,32 @@ def _stars(links: DataFrame) -> DataFrame:
         links.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
     )
     least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
-    large = (
-        links.withColumnRenamed("lo", "node").join(materialize(least), "node").select("hi", F.col("least").alias("lo")).distinct()
-    ).transform(materialize)
-    lowest = large.groupBy("hi").agg(F.min("lo").alias("least")).transform(materialize)
+    large = links.withColumnRenamed("lo", "node").join(least, "node").select("hi", F.col("least").alias("lo")).distinct().transform(materialize, rows=rows)
+    lowest = large.groupBy("hi").agg(F.min("lo").alias("least"))
     small = large.join(lowest, "hi").where(F.col("lo") != F.col("least")).select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
-    return lowest.withColumnRenamed("least", "lo").unionByName(small).distinct().transform(materialize)
+    return lowest.withColumnRenamed("least", "lo").unionByName(small).distinct().transform(materialize, rows=rows)
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether each node has one centre, and no centre has one itself."""
-    if links.groupBy("hi").count().where("count > 1").isEmpty():
-        return links.join(links.select(F.col("hi").alias("lo")), "lo", "left_semi").isEmpty()
-    return False
+    ends = links.select(F.col("hi").alias("node"), F.lit(2).alias("n")).unionByName(links.select(F.col("lo").alias("node"), F.lit(1).alias("n")).distinct())
+    return ends.groupBy("node").agg(F.sum("n").alias("n")).where("n > 2").isEmpty()
 
 
-def star_components(edges: DataFrame) -> DataFrame:
+def star_components(edges: DataFrame, rows: int | None = None) -> DataFrame:
     """node, component for every node of ``edges`` (src, dst) that is linked to another one.
 
     Ends when all links are stars; the number of rounds grows with the logarithm of the
-    longest chain, not with its length.
+    longest chain, not with its length. ``rows`` is a bound on the number of edges, if known.
     """
     links = (
         edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
         .distinct()
-        .transform(materialize)
+        .transform(materialize, rows=rows)
     )
     while not _are_stars(links):
-        links = _stars(links)
+        links = _stars(links, 2 * links.count())
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
         links.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
     )

@@ -72,13 +72,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, label: str = "stage"):
+#: Tables known to be small are written as this many files, and one more for so many rows.
+LEAST_FILES, ROWS_IN_FILE = 12, 250_000
+
+
+def materialize(df, label: str = "stage", rows: int | None = None):
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint but computes the plan only
-    once, and the stored copy survives the loss of any executor.
+    once, and the stored copy survives the loss of any executor. ``rows`` is a bound on
+    the number of rows, where one is known: few rows then go to few tasks and files.
     """
     spark = df.sparkSession
+    if rows is not None:
+        df = df.coalesce(LEAST_FILES + rows // ROWS_IN_FILE)
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
