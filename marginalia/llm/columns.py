@@ -20,12 +20,12 @@ BATCH_ROWS = 1000
 MOST_SENT = 2_000_000
 
 
-def join_texts(documents: DataFrame, notes: DataFrame, on: str, how: str = "inner", lists: str | None = None) -> DataFrame:
+def join_texts(documents: DataFrame, notes: DataFrame, on: str, how: str = "inner", lists: str | None = None, rows: int | None = None) -> DataFrame:
     """Join ``notes`` to documents without shuffling the texts, if the notes are few; else as Spark sees fit.
 
-    ``lists`` names a column of ``notes`` whose elements count as values too.
+    ``lists`` names a column of ``notes`` whose elements count as values too; ``rows`` is a bound on its rows, if known.
     """
-    notes = materialize(notes)
+    notes = materialize(notes, rows=rows)
     values = notes.agg(F.count("*") + (F.coalesce(F.sum(F.size(lists)), F.lit(0)) if lists else 0)).first()[0]
     return documents.join(F.broadcast(notes) if values <= MOST_SENT else notes, on, how)
 

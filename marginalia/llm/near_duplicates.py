@@ -17,16 +17,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginalia.llm.columns import join_texts
+from marginalia.llm.columns import MOST_SENT, join_texts
 from marginalia.llm.words import words_of
 from marginalia.operators.components import star_components
-from marginalia.session import materialize
+from marginalia.session import LEAST_FILES, materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Sketches of a document, and shingles in each. At a similarity of 0.8 about one pair in 100,000 has none in common.
 SKETCHES = 16
 IN_SKETCH = 3
+#: Pairs that one task compares, about.
+PAIRS_IN_TASK = 20_000
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SKETCHES, dtype=np.uint64)[:, None]
 
@@ -129,28 +131,31 @@ def _describe(documents: DataFrame) -> DataFrame:
     )
 
 
-def _with_shingles(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+def _with_shingles(documents: DataFrame, wanted: DataFrame, rows: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             found = [shingles(words_of(t.as_py())).astype(np.uint32).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(found, pa.binary())], names=["doc", "shingles"])
 
-    return join_texts(documents.select(F.col("doc_id").cast("bigint").alias("doc"), "text"), wanted, "doc").select("doc", "text").mapInArrow(run, "doc bigint, shingles binary")
+    return join_texts(documents.select(F.col("doc_id").cast("bigint").alias("doc"), "text"), wanted, "doc", rows=rows).select("doc", "text").mapInArrow(run, "doc bigint, shingles binary")
 
 
-def _verified(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
-    """The pairs (doc, leader) that are similar."""
+def _compared(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
+    """The pairs (doc, leader) and whether they are similar. ``pairs`` is a written table."""
+    n = pairs.count()
 
     def run(batches):
         for batch in batches:
-            keep = [similar(*(np.frombuffer(x.as_py(), np.uint32) for x in row)) for row in zip(batch.column("of_doc"), batch.column("of_leader"), strict=True)]
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["src", "dst"])
+            same = [similar(*(np.frombuffer(x.as_py(), np.uint32) for x in row)) for row in zip(batch.column("of_doc"), batch.column("of_leader"), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("leader"), pa.array(same, pa.bool_())], names=["doc", "leader", "same"])
 
     return (
-        pairs.join(shingled.withColumnRenamed("shingles", "of_doc"), "doc")
+        shingled.withColumnRenamed("shingles", "of_doc").join(F.broadcast(pairs) if n <= MOST_SENT else pairs, "doc")
         .join(shingled.select(F.col("doc").alias("leader"), F.col("shingles").alias("of_leader")), "leader")
-        .select(F.col("doc").alias("src"), F.col("leader").alias("dst"), "of_doc", "of_leader")
-        .mapInArrow(run, "src bigint, dst bigint")
+        .select("doc", "leader", "of_doc", "of_leader")
+        .coalesce(LEAST_FILES + n // PAIRS_IN_TASK)
+        .mapInArrow(run, "doc bigint, leader bigint, same boolean")
+        .transform(materialize)
     )
 
 
@@ -166,37 +171,38 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     is one group; rounds end when one finds no link.
     """
     described = _describe(documents).transform(materialize)
-    texts = described.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("sketches").alias("sketches")).transform(materialize)
-    entries = texts.select("doc", F.posexplode("sketches").alias("place", "key"))
-    shared = entries.groupBy("place", "key").agg(F.count("*").alias("n")).where("n > 1").select("place", "key").transform(materialize)
-    entries = entries.join(shared, ["place", "key"]).transform(materialize)
-    shingled = _with_shingles(documents, entries.select("doc").distinct()).transform(materialize)
-
-    links = tried = None
+    n = described.count()
+    texts = described.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("sketches").alias("sketches")).transform(materialize, rows=SKETCHES * n)
+    entries = texts.select("doc", F.explode("sketches").alias("key"))
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    entries = entries.join(shared, "key").transform(materialize, rows=SKETCHES * n)
+    shingled = _with_shingles(documents, entries.select("doc").distinct(), n).transform(materialize)
+
+    groups = tried = None
     members = entries.withColumn("group", F.col("doc"))
     for turn in count():
-        first, other = F.struct(F.col("doc").alias("leader"), F.col("group").alias("of")), F.xxhash64("doc", "place", F.lit(turn))
-        leaders = members.groupBy("place", "key").agg(
+        first, other = F.struct(F.col("doc").alias("leader"), F.col("group").alias("of")), F.xxhash64("doc", "key", F.lit(turn))
+        leaders = members.groupBy("key").agg(
             F.array(F.min_by(first, "doc"), F.min_by(first, other)).alias("leaders"), F.min("group").alias("a"), F.max("group").alias("b")
-        ).where("a != b").select("place", "key", "leaders").transform(materialize)
-        members = members.join(leaders, ["place", "key"]).transform(materialize)
-        pairs = members.select("doc", "group", F.explode("leaders").alias("l")).where("group != l.of").select("doc", "l.leader").distinct()
+        ).where("a != b").select("key", "leaders")
+        pairs = members.join(leaders, "key").select("doc", "group", F.explode("leaders").alias("l")).where("group != l.of").select("doc", "l.leader").distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["doc", "leader"], "left_anti")
-        pairs = pairs.transform(materialize)
-        found = _verified(pairs, shingled).transform(materialize)
-        if found.isEmpty():
+        compared = _compared(materialize(pairs, rows=SKETCHES * n), shingled)
+        links = compared.where("same").select(F.col("doc").alias("src"), F.col("leader").alias("dst"))
+        if not (n_links := links.count()):
             break
-        links = found if links is None else links.unionByName(found)
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        groups = star_components(links).select(F.col("node").alias("doc"), F.col("component").alias("group")).transform(materialize)
-        members = members.drop("group", "leaders").join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+        tried = compared.drop("same") if tried is None else tried.unionByName(compared.drop("same"))
+        # What earlier links connect is known by one link from each document to its group.
+        known = links if groups is None else links.unionByName(groups.select(F.col("doc").alias("src"), F.col("group").alias("dst")))
+        groups = star_components(known, n_links + n).select(F.col("node").alias("doc"), F.col("component").alias("group"))
+        members = entries.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc")).transform(materialize, rows=SKETCHES * n)
 
     named = texts.select("content", "doc")
-    if links is not None:
+    if groups is not None:
         named = named.join(groups, "doc", "left").select("content", F.coalesce("group", "doc").alias("doc"))
-    named = described.select("doc_id", "content").join(materialize(named), "content").select("doc_id", F.col("doc").alias("group_id")).transform(materialize)
-    sizes = named.groupBy("group_id").agg(F.count("*").alias("n_documents")).transform(materialize)
+    named = described.select("doc_id", "content").join(named, "content").select("doc_id", F.col("doc").alias("group_id")).transform(materialize, rows=n)
+    sizes = named.groupBy("group_id").agg(F.count("*").alias("n_documents"))
     alone = documents.where("text is null and doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"))
     return named.join(sizes, "group_id").select("doc_id", "group_id", "n_documents").unionByName(
         alone.select("doc_id", F.col("doc_id").alias("group_id"), F.lit(1).cast("bigint").alias("n_documents"))
