@@ -4,8 +4,8 @@ Lines are compared by their words. For lines that differ in one word, every line
 known under its deletion variants: the line without its first word, without its second,
 and so on. Two lines are one replaced word apart if they share a variant with the word
 missing at the same place, and one inserted word apart if a variant of one is the other.
-Only lines that share their first or last half with another line emit variants, as one
-edit can't touch both.
+One edit touches only one quarter of a line, so a line emits variants only where another
+line has the same words but for that quarter.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from marginalia.session import materialize
 LEAST_WORDS = 3
 #: Lines from this length on also count as repeats if they differ in one word.
 LEAST_WORDS_NEAR = 10
+#: Parts of a line, one of which holds the edit.
+PARTS = 4
 
 ORDER = "struct<doc_id:bigint,line_no:int>"
 
@@ -31,23 +33,26 @@ def _hash(words: list[bytes]) -> int:
     return xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
 
 
-def end_hashes(words: list[bytes]) -> list[int]:
-    """Hashes of the first and the last words of a line, about half of them at most; none for short lines.
+def frames(words: list[bytes]) -> list[tuple[int, int, int]]:
+    """For each part of a line: the hash of all words but that part's, and where the part begins and ends; none for short lines.
 
-    Lengths of ends are LEAST_WORDS_NEAR / 2 and its doubles. A line that just reaches the next
-    length also has the ends of the shorter one, which a line with one word less has.
+    All parts but the open one have the same length, so two lines one edit apart have a
+    frame in common. A line that just reaches the next length also has the frames of the
+    shorter one, which a line with one word less has.
     """
-    n, size = len(words), LEAST_WORDS_NEAR // 2
-    if n < 2 * size:
+    n = len(words)
+    if n < LEAST_WORDS_NEAR:
         return []
-    while 4 * size <= n:
-        size *= 2
-    sizes = [size, size // 2] if n == 2 * size > LEAST_WORDS_NEAR else [size]
-    return [_hash([end, *part]) for k in sizes for end, part in ((b"<", words[:k]), (b">", words[-k:]))]
+    out = []
+    for size in {n // PARTS, (n - 1) // PARTS}:
+        for i in range(PARTS):
+            start, stop = i * size, n - (PARTS - 1 - i) * size
+            out.append((_hash([b"%d %d" % (size, i), *words[:start], *words[stop:]]), start, stop))
+    return out
 
 
 def line_table(documents: DataFrame) -> DataFrame:
-    """doc_id, line_no, hash and ends (see ``end_hashes``) of all lines that count."""
+    """doc_id, line_no, hash and frames (see ``frames``) of all lines that count."""
 
     def run(batches):
         for batch in batches:
@@ -56,39 +61,44 @@ def line_table(documents: DataFrame) -> DataFrame:
                 for i, line in enumerate((text.as_py() or "").split("\n")):
                     words = words_of(line)
                     if len(words) >= LEAST_WORDS:
-                        rows.append((doc, i, _hash(words), end_hashes(words)))
+                        rows.append((doc, i, _hash(words), [x[0] for x in frames(words)]))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "line_no", "hash", "ends"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "line_no", "hash", "frames"])
 
-    return documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(run, "doc_id bigint, line_no int, hash bigint, ends array<bigint>")
+    return documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(run, "doc_id bigint, line_no int, hash bigint, frames array<bigint>")
 
 
 def _with_possible_partner(first: DataFrame) -> DataFrame:
-    """The distinct lines that share an end with a different line."""
-    ends = first.select("hash", "at", F.explode("ends").alias("end"))
-    shared = ends.groupBy("end").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("end")
-    return ends.join(materialize(shared), "end").select("hash", "at").distinct()
+    """at and frame of the distinct lines that share a frame with a different line."""
+    framed = first.select("hash", "at", F.explode("frames").alias("frame"))
+    shared = framed.groupBy("frame").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("frame")
+    return framed.join(materialize(shared), "frame").select("at", "frame")
 
 
 def _variants(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The lines of ``wanted`` with their words and deletion variants: hash, at, words, place (-1: whole line), key."""
-    lines = wanted.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list("at.line_no").alias("line_nos"))
+    """The lines of ``wanted`` with their words and the deletion variants in their shared frames: hash, at, words, cuts (place, key)."""
+    lines = wanted.groupBy(F.col("at.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("at.line_no", "frame")).alias("shared"))
+    at, cuts = pa.struct([("doc_id", pa.int64()), ("line_no", pa.int32())]), pa.list_(pa.struct([("place", pa.int32()), ("key", pa.int64())]))
+    schema = pa.schema([("hash", pa.int64()), ("at", at), ("words", pa.string()), ("cuts", cuts)])
 
     def run(batches):
         for batch in batches:
-            for doc, text, line_nos in zip(*(batch.column(c) for c in ("doc_id", "text", "line_nos")), strict=True):
-                all_lines, rows = text.as_py().split("\n"), []
-                for i in line_nos.as_py():
+            for doc, text, shared in zip(*(batch.column(c) for c in ("doc_id", "text", "shared")), strict=True):
+                all_lines, rows, of_line = text.as_py().split("\n"), [], {}
+                for x in shared.as_py():
+                    of_line.setdefault(x["line_no"], set()).add(x["frame"])
+                for i, keys in of_line.items():
                     words = words_of(all_lines[i])
-                    keys = [_hash(words), *(_hash(words[:j] + words[j + 1 :]) for j in range(len(words)))]
-                    rows.append({"hash": keys[0], "at": {"doc_id": doc.as_py(), "line_no": i}, "words": b" ".join(words).decode("utf-8", "replace"), "keys": keys})
-                yield pa.RecordBatch.from_pylist(rows, pa.schema([
-                    ("hash", pa.int64()), ("at", pa.struct([("doc_id", pa.int64()), ("line_no", pa.int32())])), ("words", pa.string()), ("keys", pa.list_(pa.int64())),
-                ]))
-
-    return join_texts(documents.select("doc_id", "text"), lines, "doc_id", lists="line_nos").select("doc_id", "text", "line_nos").mapInArrow(
-        run, f"hash bigint, at {ORDER}, words string, keys array<bigint>"
+                    places = sorted({j for key, start, stop in frames(words) if key in keys for j in range(start, stop)})
+                    rows.append({
+                        "hash": _hash(words), "at": {"doc_id": doc.as_py(), "line_no": i}, "words": b" ".join(words).decode("utf-8", "replace"),
+                        "cuts": [{"place": j, "key": _hash(words[:j] + words[j + 1 :])} for j in places],
+                    })
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return join_texts(documents.select("doc_id", "text"), lines, "doc_id", lists="shared").select("doc_id", "text", "shared").mapInArrow(
+        run, f"hash bigint, at {ORDER}, words string, cuts array<struct<place:int,key:bigint>>"
     )
 
 
@@ -106,7 +116,7 @@ def one_edit_apart(a, b):
 def _near_repeats(documents: DataFrame, first: DataFrame) -> DataFrame:
     """hash of each distinct line that has an earlier line one word apart."""
     lines = _variants(documents, _with_possible_partner(first)).transform(materialize)
-    cut = lines.select("hash", "at", F.posexplode("keys").alias("place", "key")).where("place > 0")
+    cut = lines.select("hash", "at", F.inline("cuts"))
     # Lines with one word replaced: the earliest that lacks a word at the same place.
     earliest = cut.groupBy("key", "place").agg(F.min(F.struct("at", "hash")).alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
     replaced = cut.join(materialize(earliest), ["key", "place"]).select("hash", "at", "other")
@@ -135,7 +145,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """
     lines = line_table(documents).transform(materialize)
     at = F.struct("doc_id", "line_no")
-    first = lines.groupBy("hash").agg(F.min(at).alias("at"), F.first("ends").alias("ends")).transform(materialize)
+    first = lines.groupBy("hash").agg(F.min(at).alias("at"), F.first("frames").alias("frames")).transform(materialize)
     near = _near_repeats(documents, first).withColumn("near", F.lit(True)).transform(materialize)
     kept = first.select("hash", "at").join(near, "hash", "left").where("near is null").select("at", F.lit(True).alias("kept"))
     of_document = lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("counted"))
