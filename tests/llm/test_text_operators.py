@@ -175,3 +175,30 @@ def test_pipeline_keeps_a_part_of_the_documents(spark, data_dir):
     kept = corpus_pipeline.run(spark, folder)
     all_ = spark.read.parquet(f"{folder}/documents.parquet")
     assert 0 < kept.count() < all_.count() and kept.join(all_, "doc_id", "left_anti").isEmpty()
+
+
+def test_repeated_lines_equal_a_comparison_of_all_lines(table):
+    dice = random.Random(5)
+    lines = [[dice.choice("abcd") for _ in range(dice.randint(2, 14))] for _ in range(60)]
+    for line in list(lines):
+        for _ in range(2):
+            edited, at = list(line), dice.randrange(len(line))
+            edited[at : at + dice.randint(0, 1)] = dice.choice(([], ["x"], ["a"], ["x", "y"]))
+            lines.append(edited)
+    dice.shuffle(lines)
+
+    def one_edit(a, b):
+        short, long = sorted((a, b), key=len)
+        if len(short) == len(long):
+            return sum(x != y for x, y in zip(short, long, strict=True)) <= 1
+        return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+    def repeats(i):
+        line = lines[i]
+        if len(line) < 3:
+            return False
+        return any(e == line or (min(len(e), len(line)) >= 10 and one_edit(e, line)) for e in lines[:i])
+
+    texts = ["\n".join(" ".join(x) for x in lines[i : i + 9]) for i in range(0, len(lines), 9)]
+    found = line_repeats.repeated_lines(table(*texts)).collect()
+    assert {9 * r.doc_id + i for r in found for i in r.line_nos} == {i for i in range(len(lines)) if repeats(i)}
