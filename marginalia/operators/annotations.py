@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marginalia.functions.location import empty_location, location_is_empty, normalize_location
 from marginalia.operators.numbering import dense_number
+from marginalia.session import materialize
 
 KEY = ["book_id", "text"]
 _STORED_SEQ = -1
@@ -123,6 +124,32 @@ def assign_new_ids(merged: DataFrame, top_id: int) -> DataFrame:
     return merged.join(numbered, KEY, "left").withColumn("id", F.coalesce("stored_id", "new_id")).drop("new_id")
 
 
+def upsert(mentions: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge mentions (see :func:`merge_rows`) into the stored annotations.
+
+    Returns one row per touched key with its id, and the whole annotation table after the merge.
+    """
+    top = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
+    merged = assign_new_ids(collapse(merge_rows(mentions, stored)), top).transform(materialize)
+    touched = merged.where(F.col("stored_id").isNotNull()).select(F.col("stored_id").alias("id"))
+    annotations = stored.join(touched, "id", "left_anti").unionByName(
+        merged.select("id", "book_id", "text", "location", "ts", "origin", "type")
+    )
+    return merged, annotations
+
+
+def merge_repeats(annotations: DataFrame) -> DataFrame:
+    """One annotation per (book_id, text): the lowest id, with the other fields merged in ascending id.
+
+    book_id must not be NULL. A NULL time gives way to any real one, like one in Unix second 0.
+    """
+    rows = annotations.select(
+        F.lit(0).cast("long").alias("file_id"), F.col("id").alias("rec_seq"), F.lit(None).cast("long").alias("stored_id"),
+        *KEY, normalize_location(F.col("location")).alias("location"), "ts", "origin", "type",
+    )
+    return collapse(rows).select(F.col("first_rec_seq").alias("id"), *KEY, "location", "ts", "origin", "type")
+
+
 def mention_existed(mentions: DataFrame, merged: DataFrame) -> DataFrame:
     """file_id, rec_seq, book_id, existed: whether the key was stored or seen earlier in the load."""
     firsts = merged.select(*KEY, "stored_id", "first_file_id", "first_rec_seq")

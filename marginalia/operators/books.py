@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginalia.operators.components import book_key_links, connected_components, name_node
-from marginalia.operators.numbering import dense_number, running_aggregate
+from marginalia.operators.numbering import number_sorted, running_aggregate
 from marginalia.operators.replay import NOT_SET, REPLAY_SCHEMA, _NEW_BASE, replay_partitions
 from marginalia.session import materialize
 
@@ -295,7 +295,7 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
         rp_books.where(F.col("book_ref") >= F.lit(_NEW_BASE)).select("file_id", "rec_seq")
     )
     top = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
-    created = dense_number(created, out="id", order_by=["file_id", "rec_seq"], start=top + 1).transform(materialize)
+    created = number_sorted(created, out="id", order_by=["file_id", "rec_seq"], start=top + 1)
 
     # Final ids.
     simple_final = simple_books.join(

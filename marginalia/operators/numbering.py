@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginalia.session import materialize
+
 DEFAULT_CHUNK_ROWS = 1 << 16
 
 _COMBINE = {
@@ -84,6 +86,24 @@ def running_aggregate(
     return result if keep_chunk else result.drop("_chunk")
 
 
+def number_sorted(df: DataFrame, *, out: str, order_by: Sequence[str | Column], start: int = 1) -> DataFrame:
+    """Number all rows ``start``, ``start + 1``, ... in ``order_by`` order, whatever the types of its columns.
+
+    Rows are sorted over all tasks and written with their place in their partition; the
+    numbers then need the size of each partition only. The order must be unique.
+    """
+    placed = df.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(placed, "numbered").withColumn("_part", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_place").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    return (
+        placed.join(offsets, "_part")
+        .withColumn(out, F.col("_offset") + F.col("_place") - F.col("_first") + F.lit(start).cast("long"))
+        .drop("_part", "_place", "_first", "_offset")
+    )
+
+
 def dense_number(
     df: DataFrame,
     *,

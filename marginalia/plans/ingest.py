@@ -47,15 +47,15 @@ class LoadResult:
     stored: Library  # the library before the load
 
 
-def stored_library_from_tables(spark: SparkSession, folder: str) -> Library:
-    """The library stored by earlier loads, as library_books and library_annotations; empty if neither exists."""
+def stored_library_from_tables(spark: SparkSession, folder: str, name: str = "library") -> Library:
+    """A stored library, as the tables <name>_books and <name>_annotations; empty if neither exists."""
     try:
-        books = tables.read_stored_books(spark, folder)
+        books = tables.read_stored_books(spark, folder, name)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return empty_library(spark)
-    raw = tables.read_stored_annotations_raw(spark, folder)
+    raw = tables.read_stored_annotations_raw(spark, folder, name)
     return Library(books=books, annotations=parse_annotations(raw))
 
 
@@ -114,16 +114,7 @@ def load(
     resolution = resolve_books(book_mentions, stored.books)
     book_map = resolution.book_map.transform(materialize)
     with_books = mentions.join(book_map, ["file_id", "rec_seq"])
-    rows = ann.merge_rows(with_books, stored.annotations)
-    merged = ann.collapse(rows)
-    top = stored.annotations.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
-    merged = ann.assign_new_ids(merged, top).transform(materialize)
-
-    touched = merged.where(F.col("stored_id").isNotNull()).select(F.col("stored_id").alias("id"))
-    untouched = stored.annotations.join(touched, "id", "left_anti")
-    annotations = untouched.unionByName(
-        merged.select("id", "book_id", "text", "location", "ts", "origin", "type")
-    )
+    merged, annotations = ann.upsert(with_books, stored.annotations)
     existed = ann.mention_existed(with_books, merged)
     files = exports.files if report_files is None else report_files
     report = ingest_report(files, staged, merged)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marginalia.functions import clippings as clip
 from marginalia.functions.isbn import isbn_from_url
 from marginalia.functions.location import location_json
-from marginalia.operators import analysis
+from marginalia.operators import analysis, devices, library_merge
 from marginalia.operators import annotations as ann
 from marginalia.operators import books as bk
 from marginalia.operators.extract import Staged, stage
@@ -553,6 +553,54 @@ def _library_all(spark: SparkSession, folder: str) -> Library:
     return _load_empty(spark, folder).library
 
 
+def library_by_device(spark: SparkSession, folder: str) -> DataFrame:
+    """What each device contributed to the library that all exports make."""
+    return devices.library_by_device(_exports(spark, folder).files, _mentions_with_books_empty(spark, folder))
+
+
+def popular_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of each book that several devices highlighted."""
+    mentions = _mentions_with_books_empty(spark, folder).where("format = 'clippings' and type = 'highlight'")
+    return devices.popular_passages(_exports(spark, folder).files, mentions)
+
+
+def recover_personal_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal notes of web exports, each with the annotation it belongs to."""
+    mentions = _mentions_with_books_empty(spark, folder).where("format != 'clippings'")
+    return devices.personal_notes(read_highlight_csv_records_full(spark, folder), mentions, _load_empty(spark, folder).merged)
+
+
+def book_merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of books of the loaded library that are probably one."""
+    return library_merge.book_merge_candidates(_load_stored(spark, folder).library)
+
+
+def _write_merged(spark: SparkSession, merged: library_merge.MergedLibrary) -> LibraryStore:
+    store = LibraryStore(spark, scratch_path(spark, "library"))
+    store.write(merged.library, label="merge", last_file_id=None, rejects=merged.set_aside, book_map=merged.book_map)
+    return store
+
+
+def merge_duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded library with books under differently written names merged, as written."""
+    return _written_rows(_write_merged(spark, library_merge.merge_duplicate_books(_load_stored(spark, folder).library)))
+
+
+def _both_libraries(spark: SparkSession, folder: str) -> LibraryStore:
+    other = ing.stored_library_from_tables(configure(spark), folder, "other_library")
+    return _write_merged(spark, library_merge.merge_libraries(_stored(spark, folder), other))
+
+
+def merge_libraries(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored library after a second one, built apart, was merged into it."""
+    return _written_rows(_both_libraries(spark, folder))
+
+
+def highlights_with_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """The notes of both libraries, each next to the highlights it was written on."""
+    return library_merge.highlights_with_notes(_both_libraries(spark, folder).read(check=False).annotations)
+
+
 def superseded_highlights(spark: SparkSession, folder: str) -> DataFrame:
     """Highlights contained in a longer highlight of the same book."""
     return analysis.superseded_highlights(_library_all(spark, folder).annotations)

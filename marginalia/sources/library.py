@@ -4,7 +4,7 @@ Layout under a library root::
 
     snapshot=<n>/books/        written first
     snapshot=<n>/annotations/  written last
-    snapshot=<n>/rejects/, snapshot=<n>/report/
+    snapshot=<n>/rejects/, snapshot=<n>/report/, snapshot=<n>/book_map/
     _commits/                  append-only log; a snapshot exists once logged
 
 A snapshot is committed by appending one row to ``_commits`` after both tables
@@ -149,15 +149,18 @@ class LibraryStore:
         last_file_id: int | None,
         rejects: DataFrame | None = None,
         report: DataFrame | None = None,
+        book_map: DataFrame | None = None,
     ) -> int:
-        """Write a new snapshot (books first, annotations last) and commit it."""
+        """Write a new snapshot (books first, annotations last) and commit it.
+
+        ``book_map`` tells what became of the books of a merge: old_book_id, book_id.
+        """
         last = self.latest()
         n = (last["snapshot"] if last else 0) + 1
         library.books.write.mode("overwrite").parquet(self._path(n, "books"))
-        if rejects is not None:
-            rejects.write.mode("overwrite").parquet(self._path(n, "rejects"))
-        if report is not None:
-            report.write.mode("overwrite").parquet(self._path(n, "report"))
+        for name, table in (("rejects", rejects), ("report", report), ("book_map", book_map)):
+            if table is not None:
+                table.write.mode("overwrite").parquet(self._path(n, name))
         annotations_for_storage(library.annotations).write.mode("overwrite").parquet(
             self._path(n, "annotations")
         )

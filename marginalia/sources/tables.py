@@ -48,16 +48,16 @@ def read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return _lines(_table(spark, folder, "clipping_lines")), _lines(_table(spark, folder, "csv_lines"))
 
 
-def read_stored_books(spark: SparkSession, folder: str) -> DataFrame:
-    """library_books with NULL text read as ''."""
-    books = _table(spark, folder, "library_books")
+def read_stored_books(spark: SparkSession, folder: str, library: str = "library") -> DataFrame:
+    """The books of a stored library with NULL text read as ''."""
+    books = _table(spark, folder, f"{library}_books")
     return books.select(
         F.col("id").cast("long"),
         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("isbn", "name", "authors")],
     )
 
 
-def read_stored_annotations_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """library_annotations as stored, location still JSON text."""
-    ann = _table(spark, folder, "library_annotations")
+def read_stored_annotations_raw(spark: SparkSession, folder: str, library: str = "library") -> DataFrame:
+    """The annotations of a stored library as stored, location still JSON text."""
+    ann = _table(spark, folder, f"{library}_annotations")
     return ann.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ANNOTATIONS_STORED.fields])
