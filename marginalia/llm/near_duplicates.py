@@ -3,7 +3,8 @@
 A document is its sequence of five-word shingles, each labelled with its occurrence. A
 sketch keeps a few shingles with the least hash values in the order of the text, so two
 documents share sketches if they share shingles in the same order. Documents with a
-sketch in common are compared to leaders of that bucket, not to one another.
+sketch in common are compared to leaders of that bucket first; those that are still in
+different groups then are compared wherever their rarest shingles allow a link.
 """
 
 from __future__ import annotations
@@ -159,6 +160,53 @@ def _compared(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
     )
 
 
+def _labelled(shingled: DataFrame) -> DataFrame:
+    """doc, group, size and every shingle with its occurrence in the document, one in each row."""
+
+    def run(batches):
+        for batch in batches:
+            out = []
+            for x in batch.column("shingles"):
+                of = np.frombuffer(x.as_py(), np.uint32)
+                order = np.argsort(of, kind="stable")
+                sorted_ = of[order].astype(np.int64)
+                out.append(sorted_ << 31 | np.arange(len(of)) - np.searchsorted(sorted_, sorted_))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc"), batch.column("group"), pa.array(map(len, out), pa.int32()), pa.array(out, pa.list_(pa.int64()))], names=["doc", "group", "size", "shingles"]
+            )
+
+    return shingled.select("doc", "group", "shingles").mapInArrow(run, "doc bigint, group bigint, size int, shingles array<bigint>").select(
+        "doc", "group", "size", F.explode("shingles").alias("shingle")
+    )
+
+
+def _possible_links(members: DataFrame, shingled: DataFrame) -> DataFrame:
+    """doc, leader: all pairs from different groups that can be similar, among documents in buckets of several groups.
+
+    Shingles are put in one order for all documents: those of a single group, then from rare to
+    common. Where the first shingle that two documents share comes too late in either, too few are
+    left for a link. So only the first fifth of each document is joined, which seldom holds common text.
+    """
+    mixed = members.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("key")
+    left = members.join(mixed, "key").select("doc", "group").distinct()
+    labelled = _labelled(shingled.join(left, "doc")).transform(materialize)
+    shared = labelled.groupBy("shingle").agg(F.count("*").alias("n"), F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("shingle", "n")
+    ordered = labelled.join(shared, "shingle").groupBy("doc", "group", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    # ``rest``: the shingles from this one on.
+    first = (
+        ordered.select("doc", "group", "size", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("at", "x"))
+        .select("doc", "group", "size", "x.shingle", (F.col("n_shared") - F.col("at")).alias("rest"))
+        .where(F.col("rest") >= SIMILARITY * F.col("size") - 1e-9)
+        .transform(materialize)
+    )
+    # Groups are paired before their documents, so a large group costs nothing within itself.
+    groups = first.select("shingle", "group").distinct()
+    paired = groups.join(groups.withColumnRenamed("group", "other"), "shingle").where("group < other")
+    others = first.select("shingle", F.col("group").alias("other"), F.col("doc").alias("leader"), F.col("size").alias("other_size"), F.col("rest").alias("other_rest"))
+    need = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-9
+    return paired.join(first, ["shingle", "group"]).join(others, ["shingle", "other"]).where(F.least("rest", "other_rest") >= need).select("doc", "leader").distinct()
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """doc_id, group_id, n_documents: of each document the group it is in, named by its smallest doc_id.
 
@@ -166,36 +214,45 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     of their shingles; groups are what such links connect. Texts without words only equal
     the same text; a null text stands alone. Rows without a doc_id are left out.
 
-    In every round each bucket has two leaders, one of them another one each time, and only
-    documents outside a leader's group are compared to it. A bucket is done when all of it
-    is one group; rounds end when one finds no link.
+    In every round each bucket has two leaders, the document with most company in its buckets
+    and another one each time, and only documents outside a leader's group are compared to it.
+    A bucket is done when all of it is one group. When a round finds no link, the documents of
+    all other buckets are compared wherever a link is still possible.
     """
     described = _describe(documents).transform(materialize)
     n = described.count()
     texts = described.groupBy("content").agg(F.min("doc_id").alias("doc"), F.first("sketches").alias("sketches")).transform(materialize, rows=SKETCHES * n)
     entries = texts.select("doc", F.explode("sketches").alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = entries.join(shared, "key").transform(materialize, rows=SKETCHES * n)
-    shingled = _with_shingles(documents, entries.select("doc").distinct(), n).transform(materialize)
+    # An original is in more buckets with its copies than they are with one another.
+    company = entries.groupBy("doc").agg(F.sum("n").alias("company"))
+    entries = entries.select("doc", "key").join(company, "doc").transform(materialize, rows=SKETCHES * n)
+    shingled = _with_shingles(documents, company.select("doc"), n).transform(materialize)
 
     groups = tried = None
     members = entries.withColumn("group", F.col("doc"))
     for turn in count():
         first, other = F.struct(F.col("doc").alias("leader"), F.col("group").alias("of")), F.xxhash64("doc", "key", F.lit(turn))
         leaders = members.groupBy("key").agg(
-            F.array(F.min_by(first, "doc"), F.min_by(first, other)).alias("leaders"), F.min("group").alias("a"), F.max("group").alias("b")
+            F.array(F.min_by(first, F.struct(-F.col("company"), "doc")), F.min_by(first, other)).alias("leaders"), F.min("group").alias("a"), F.max("group").alias("b")
         ).where("a != b").select("key", "leaders")
         pairs = members.join(leaders, "key").select("doc", "group", F.explode("leaders").alias("l")).where("group != l.of").select("doc", "l.leader").distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["doc", "leader"], "left_anti")
         compared = _compared(materialize(pairs, rows=SKETCHES * n), shingled)
         links = compared.where("same").select(F.col("doc").alias("src"), F.col("leader").alias("dst"))
-        if not (n_links := links.count()):
-            break
+        n_links = links.count()
+        if last := not n_links:
+            links = _compared(materialize(_possible_links(members, shingled)), shingled).where("same").select(F.col("doc").alias("src"), F.col("leader").alias("dst"))
+            if not (n_links := links.count()):
+                break
         tried = compared.drop("same") if tried is None else tried.unionByName(compared.drop("same"))
         # What earlier links connect is known by one link from each document to its group.
         known = links if groups is None else links.unionByName(groups.select(F.col("doc").alias("src"), F.col("group").alias("dst")))
         groups = star_components(known, n_links + n).select(F.col("node").alias("doc"), F.col("component").alias("group"))
+        if last:
+            break
         members = entries.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc")).transform(materialize, rows=SKETCHES * n)
 
     named = texts.select("content", "doc")

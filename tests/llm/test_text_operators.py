@@ -123,6 +123,32 @@ def test_near_duplicates_are_grouped(table):
     assert groups == {i: 0 if i == 0 or 2 <= i <= 8 else {12: 11, 15: 14}.get(i, i) for i in range(16)}
 
 
+def test_copies_are_linked_through_an_original_in_their_middle(table):
+    base, rnd = text(400, 21).split(), random.Random(22)
+    copies = []
+    for _ in range(120):
+        copy = list(base)
+        for k in rnd.sample(range(0, 400, 5), 8):
+            copy[k + 2] = f"new{rnd.random()}"
+        copies.append(" ".join(copy))
+    docs = table(*copies[:60], " ".join(base), *copies[60:])
+    assert {r.group_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == {0}
+
+
+def test_no_possible_link_of_a_bucket_is_left_out(spark):
+    rnd = np.random.default_rng(7)
+    template, found = rnd.integers(0, 2**32, 300), []
+    for i in range(60):
+        own = rnd.integers(0, 2**32, 30 + i)
+        other = np.where(np.arange(len(own)) % rnd.integers(2, 9) == 1, i % 5, own)
+        found += [np.concatenate([template, own]).astype(np.uint32), np.concatenate([template, other]).astype(np.uint32)]
+    shingled = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in enumerate(found)], "doc bigint, shingles binary")
+    members = spark.createDataFrame([(1, i, i // 3) for i in range(120)], "key bigint, doc bigint, group bigint")
+    got = {tuple(r) for r in near_duplicates._possible_links(members, shingled).collect()}
+    pairs = {(i, j) for j in range(120) for i in range(j) if i // 3 != j // 3}
+    assert got <= pairs and {(i, j) for i, j in pairs if near_duplicates.similar(found[i], found[j])} <= got
+
+
 def test_banded_alignment_equals_the_longest_common_subsequence():
     rnd = np.random.default_rng(2)
     for _ in range(200):
