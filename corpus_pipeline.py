@@ -22,9 +22,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that an earlier document or line has, and documents of which nothing is left."""
+    """Drop lines that an earlier document or line has, and documents of which nothing but white space is left."""
     prepare(spark)
-    cut = line_repeats.remove_repeated_lines(docs).where("n_removed = 0 or text != ''")
+    cut = line_repeats.remove_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"(?U)\S"))
     return cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast("bigint")).select(*docs.columns)
 
 

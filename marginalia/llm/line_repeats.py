@@ -136,7 +136,7 @@ def _near_repeats(documents: DataFrame, first: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """doc_id, line_nos, n_lines: the lines (from 0) that repeat an earlier one, and how many lines of the document count.
+    """doc_id, line_nos: the lines (from 0) that repeat an earlier one.
 
     A line goes if an earlier line, by doc_id and then by place, has the same words, or
     from LEAST_WORDS_NEAR words on all but one; it goes even if the earlier one goes too.
@@ -151,23 +151,20 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     of_document = lines.groupBy("doc_id").agg(F.collect_list("line_no").alias("counted"))
     kept = kept.groupBy("at.doc_id").agg(F.collect_list("at.line_no").alias("kept"))
     repeats = F.array_sort(F.array_except("counted", F.coalesce("kept", F.array().cast("array<int>"))))
-    return of_document.join(kept, "doc_id", "left").select("doc_id", repeats.alias("line_nos"), F.size("counted").alias("n_lines")).where(F.size("line_nos") > 0)
+    return of_document.join(kept, "doc_id", "left").select("doc_id", repeats.alias("line_nos")).where(F.size("line_nos") > 0)
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``text`` without repeated lines, and ``n_removed``; all other columns and rows stay.
-
-    Documents of which nothing is left but lines too short to count have an empty text.
-    """
-    repeats = repeated_lines(documents).withColumnsRenamed({"line_nos": "_lines", "n_lines": "_counted"})
+    """``documents`` with ``text`` without repeated lines, and ``n_removed``; all other lines, columns and rows stay."""
+    repeats = repeated_lines(documents).withColumnRenamed("line_nos", "_lines")
 
     def start():
         def values(batch):
             out = []
-            for text, lines, counted in zip(*(batch.column(c) for c in ("text", "_lines", "_counted")), strict=True):
+            for text, lines in zip(batch.column("text"), batch.column("_lines"), strict=True):
                 text, gone = text.as_py(), set(lines.as_py() or ())
                 if gone:
-                    text = "" if len(gone) == counted.as_py() else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
+                    text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
                 out.append(text)
             return out
 

@@ -183,7 +183,14 @@ def test_repeated_lines_go(table):
     words = line.split()
     docs = table(f"{line}\nfirst of all\n\nok", " ".join([*words[:5], "other", *words[6:]]) + "\nnew line here", " ".join(words[1:]), f"First, of all!\nok\n{text(12, 2)}", None, "", f"{line}\nok")
     got = {r.doc_id: (r.text, r.n_removed) for r in line_repeats.remove_repeated_lines(docs).collect()}
-    assert got == {0: (f"{line}\nfirst of all\n\nok", 0), 1: ("new line here", 1), 2: ("", 1), 3: (f"ok\n{text(12, 2)}", 1), 4: (None, 0), 5: ("", 0), 6: ("", 1)}
+    assert got == {0: (f"{line}\nfirst of all\n\nok", 0), 1: ("new line here", 1), 2: ("", 1), 3: (f"ok\n{text(12, 2)}", 1), 4: (None, 0), 5: ("", 0), 6: ("ok", 1)}
+
+
+def test_documents_go_only_if_no_text_is_left(spark, table):
+    line = text(12, 1)
+    docs = table(line, f"{line}\nunique", f"{line}\n \n\u3000", "").withColumn("n_chars", F.length("text").cast("bigint"))
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert {(r.doc_id, r.text, r.n_chars) for r in kept.collect()} == {(0, line, len(line)), (1, "unique", 6), (3, "", 0)}
 
 
 def test_operators_take_empty_tables(spark, table):
