@@ -19,8 +19,9 @@ from marginalia.llm.columns import add_column, join_texts
 from marginalia.llm.words import words_of
 from marginalia.session import materialize
 
-#: Shorter lines always stay: single words recur by chance.
-LEAST_WORDS = 3
+#: Lines with fewer words that are also shorter always stay: single words recur by chance. Length is in bytes
+#: of UTF-8, as a line without spaces says more in each character if it is Chinese than if it is English.
+LEAST_WORDS, LEAST_BYTES = 3, 20
 #: Lines from this length on also count as repeats if they differ in one word.
 LEAST_WORDS_NEAR = 10
 #: Parts of a line, one of which holds the edit.
@@ -33,6 +34,12 @@ def _hash(words: list[bytes]) -> int:
     return xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
 
 
+def counted_words(line: str) -> list[bytes]:
+    """The words of a line that counts, or its text if it has none; nothing for a short line."""
+    words = words_of(line) or [line.strip().encode("utf-8", "surrogatepass")]
+    return words if len(words) >= LEAST_WORDS or len(b" ".join(words)) >= LEAST_BYTES else []
+
+
 def frames(words: list[bytes]) -> list[tuple[int, int, int]]:
     """For each part of a line: the hash of all words but that part's, and where the part begins and ends; none for short lines.
 
@@ -59,8 +66,7 @@ def line_table(documents: DataFrame) -> DataFrame:
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
                 for i, line in enumerate((text.as_py() or "").split("\n")):
-                    words = words_of(line)
-                    if len(words) >= LEAST_WORDS:
+                    if words := counted_words(line):
                         rows.append((doc, i, _hash(words), [x[0] for x in frames(words)]))
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
@@ -140,7 +146,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
     A line goes if an earlier line, by doc_id and then by place, has the same words, or
     from LEAST_WORDS_NEAR words on all but one; it goes even if the earlier one goes too.
-    Lines of under LEAST_WORDS words are no repeats. Null texts have no lines, and rows
+    Lines of under LEAST_WORDS words and LEAST_BYTES bytes are no repeats. Null texts have no lines, and rows
     without a doc_id take no part.
     """
     lines = line_table(documents).transform(materialize)

@@ -186,6 +186,12 @@ def test_repeated_lines_go(table):
     assert got == {0: (f"{line}\nfirst of all\n\nok", 0), 1: ("new line here", 1), 2: ("", 1), 3: (f"ok\n{text(12, 2)}", 1), 4: (None, 0), 5: ("", 0), 6: ("ok", 1)}
 
 
+def test_long_lines_without_spaces_repeat_too(table):
+    footer, own = "版权所有，未经许可不得转载。", "今天的天气很好，我们去公园散步。"
+    docs = table(f"{footer}\n目录", f"{own}\n{footer}\n目录", f"{'=' * 30}\nheading", f"{'-' * 30}\n{'=' * 30}\nheading")
+    assert {r.doc_id: r.line_nos for r in line_repeats.repeated_lines(docs).collect()} == {1: [1], 3: [1]}
+
+
 def test_documents_go_only_if_no_text_is_left(spark, table):
     line = text(12, 1)
     docs = table(line, f"{line}\nunique", f"{line}\n \n\u3000", "").withColumn("n_chars", F.length("text").cast("bigint"))
