@@ -32,7 +32,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("iframe noembed noframes noscript script style template textarea title xmp".split())
 # HTML elements that never hold an article's text.
 ASIDE = frozenset("aside button dialog footer form menu nav object select svg".split())
-# Words in class, id and role that mark what stands beside an article.
+# Names in class, id and role that mark what stands beside an article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
     " cookie cookies disqus footer header login menu modal nav navbar navigation newsletter notice notification popup promo promotion"
@@ -45,13 +45,17 @@ HIDDEN = re.compile(r"""\shidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true""", re.
 
 
 class PageLines:
-    """The lines of a page: text, whether it stands beside the article, whether it is in an article element, characters in links."""
+    """The lines of a page: text, whether an element puts it beside the article, marks around it, marks around its article element, characters in links.
+
+    A mark is the number of an element that stands beside the article by its class, id or role.
+    """
 
     def __init__(self, page: str):
-        self.lines: list[tuple[str, bool, bool, int]] = []
+        self.lines: list[tuple[str, bool, tuple[int, ...], tuple[int, ...] | None, int]] = []
         self.text: list[str] = []
         self.linked = 0
-        self.open: list[tuple[str, bool, bool]] = []  # element, whether it or one around it stands aside, or is an article
+        self.open: list[tuple[str, bool, tuple[int, ...], tuple[int, ...] | None]] = []  # element, then as in lines
+        self.marks = 0
         self.count: Counter[str] = Counter()
         at = 0
         while tag := TAG.search(page, at):
@@ -68,8 +72,8 @@ class PageLines:
         self._add(page[at:])
         self._end_line()
 
-    def _inside(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _inside(self) -> tuple[bool, tuple[int, ...], tuple[int, ...] | None]:
+        return self.open[-1][1:] if self.open else (False, (), None)
 
     def _add(self, text: str) -> None:
         if text:
@@ -91,11 +95,14 @@ class PageLines:
             self.text.append(" ")
         if name in VOID:
             return
-        aside, article = self._inside()
-        words = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())} if attributes else ()
+        aside, marks, article = self._inside()
+        names = {w for m in NAMED.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()} if attributes else ()
         if name not in ("html", "body", "main"):
-            aside = aside or name in ASIDE or (name == "header" and not article) or not ASIDE_WORDS.isdisjoint(words) or bool(attributes and HIDDEN.search(attributes))
-        self.open.append((name, aside, article or name in ("article", "main")))
+            aside = aside or name in ASIDE or (name == "header" and article is None) or bool(attributes and HIDDEN.search(attributes))
+            if not ASIDE_WORDS.isdisjoint(names):
+                self.marks += 1
+                marks = (*marks, self.marks)
+        self.open.append((name, aside, marks, marks if name in ("article", "main") else article))
         self.count[name] += 1
 
     def _close(self, name: str) -> None:
@@ -109,13 +116,32 @@ class PageLines:
                     break
 
 
+def _article_lines(page: str) -> list[tuple[str, bool, bool, int]]:
+    """The lines of a page: text, whether it stands beside the article, whether it is in an article element, characters in links.
+
+    A class, id or role doesn't count on an element with most of the page's text. If all article
+    elements still stand aside by one, the outermost of these don't count either, unless they only hold
+    a teaser. As such articles may be comments, they then are text like any other.
+    """
+    lines = PageLines(page).lines
+    held: Counter[int] = Counter()
+    for text, aside, marks, _, _ in lines:
+        held.update({} if aside else dict.fromkeys((0, *marks), len(text)))
+    void = {mark for mark, n in held.items() if 2 * n > held[0]}
+    articles = {(marks, around) for _, aside, marks, around, _ in lines if around is not None and not aside}
+    free = any(void.issuperset(marks) for marks, _ in articles)
+    while not any(void.issuperset(marks) for marks, _ in articles) and (outermost := {min(rest) for _, around in articles if (rest := {m for m in around if held[m] >= SURGE} - void)}):
+        void |= outermost
+    return [(text, aside or not void.issuperset(marks), free and around is not None, linked) for text, aside, marks, around, linked in lines]
+
+
 def main_text(page: str | None) -> str:
     """The article's lines, joined by line feeds; empty for a null or a page without text.
 
     If the page has article elements, text outside them doesn't count; else lines that
     are mostly links don't. If no window makes a surge, the longest stretch is kept.
     """
-    lines = PageLines(page or "").lines
+    lines = _article_lines(page or "")
     in_article = any(article and not aside for _, aside, article, _ in lines)
     size = [0 if aside or (not article if in_article else 2 * linked > len(text)) else len(text) for text, aside, article, linked in lines]
     sums = [0] * (len(size) + 1)

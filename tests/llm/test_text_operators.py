@@ -85,6 +85,16 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text(None) == main_text.main_text("<p> </p>") == main_text.main_text("<!-- open") == ""
 
 
+def test_page_wrappers_do_not_hide_the_article():
+    article = "<h1>A title</h1><p>A paragraph of the article that is long enough to be found.</p>"
+    expected = "A title\nA paragraph of the article that is long enough to be found."
+    for wrapper in ("site has-sidebar", "no-sidebar", "widget"):
+        for inner in (article, f"<article>{article}</article>"):
+            assert main_text.main_text(f'<body><div class="{wrapper}">{inner}<div class="related"><article>Another title</article></div></div>') == expected
+    more = "Other text of the page that is longer than the article. " * 9
+    assert main_text.main_text(f'<div class="banner"><article>{article}</article></div><div>{more}</div>') == f"{expected}\n{more.strip()}"
+
+
 def test_url_rules_follow_hosts_and_paths(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x/", "block"), ("w.a.com", "/x/", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://A.com/x/1", "http://w.a.com/x/1?q", "http://v.a.com/x/", "http://ba.com/x/", "http://a.com", "a.com/x/", None, "http://a.com/y#://"]
