@@ -138,12 +138,14 @@ def _article_lines(page: str) -> list[tuple[str, bool, bool, int]]:
 def main_text(page: str | None) -> str:
     """The article's lines, joined by line feeds; empty for a null or a page without text.
 
-    If the page has article elements, text outside them doesn't count; else lines that
-    are mostly links don't. If no window makes a surge, the longest stretch is kept.
+    If the page has article elements, all their lines are kept but those that stand aside, and
+    no others. Else lines that are mostly links don't count, and if no window makes a surge,
+    the longest stretch is kept.
     """
     lines = _article_lines(page or "")
-    in_article = any(article and not aside for _, aside, article, _ in lines)
-    size = [0 if aside or (not article if in_article else 2 * linked > len(text)) else len(text) for text, aside, article, linked in lines]
+    if in_article := [text for text, aside, article, _ in lines if article and not aside]:
+        return "\n".join(in_article)
+    size = [0 if aside or 2 * linked > len(text) else len(text) for text, aside, _, linked in lines]
     sums = [0] * (len(size) + 1)
     for i, n in enumerate(size):
         sums[i + 1] = sums[i] + n

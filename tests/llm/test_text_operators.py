@@ -85,6 +85,12 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text(None) == main_text.main_text("<p> </p>") == main_text.main_text("<!-- open") == ""
 
 
+def test_short_lines_after_an_insert_stay():
+    long, insert = "A paragraph of the article that is long enough to be found.", "<p>Buy this.</p>" * 4
+    page = f'<article><p>{long}</p><div class="ad">{insert}</div><h2>Last</h2><p>The end.</p></article>'
+    assert main_text.main_text(page) == f"{long}\nLast\nThe end."
+
+
 def test_page_wrappers_do_not_hide_the_article():
     article = "<h1>A title</h1><p>A paragraph of the article that is long enough to be found.</p>"
     expected = "A title\nA paragraph of the article that is long enough to be found."
