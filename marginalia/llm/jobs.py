@@ -9,11 +9,13 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginalia.llm import contamination, exact_search, line_repeats, main_text, near_duplicates, personal_data, pieces, quality, token_files, url_rules
+from marginalia.llm import contamination, exact_search, line_repeats, main_text, near_duplicates, packing, personal_data, phrases, pieces, quality, token_files, url_rules
 from marginalia.llm.columns import prepare
 from marginalia.session import scratch_path
 
 WORD_TOKENIZER, PIECE_MODEL, END_ID = "word_bpe_49k.json", "piece_bpe_32k.model", 1
+#: Tokens of a training sequence.
+SEQUENCE_IDS = 4096
 #: Hosts and paths of the standing rules.
 URL_RULES = [
     ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block"),
@@ -28,11 +30,15 @@ def _tokenizer(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _checksum(ids) -> int:
+    return zlib.crc32(ids.astype("<u4").tobytes())
+
+
 def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Write all documents as files of token ids, read them back, and tell each document's place, length and checksum."""
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(_read(spark, folder, "documents"), _tokenizer(WORD_TOKENIZER, tokenizers), END_ID, path)
-    return token_files.read_token_files(spark, path, lambda ids: zlib.crc32(ids.astype("<u4").tobytes()), "ids_crc32 bigint")
+    return token_files.read_token_files(spark, path, _checksum, "ids_crc32 bigint")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +116,15 @@ def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that an earlier document or line has already."""
     return line_repeats.remove_repeated_lines(_read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words attract one another most, best first."""
+    return phrases.find_collocations(_read(spark, folder, "documents").select("lang", "text"))
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document goes when all are packed into training sequences."""
+    documents = _read(spark, folder, "documents").select("doc_id", "text")
+    found = packing.cut_pieces(documents, _tokenizer(WORD_TOKENIZER, tokenizers), END_ID, SEQUENCE_IDS, _checksum, "ids_crc32 bigint")
+    return packing.pack_pieces(found, SEQUENCE_IDS)

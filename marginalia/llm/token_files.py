@@ -19,33 +19,65 @@ from pyspark.sql.types import _parse_datatype_string
 from marginalia.llm.id_coder import decode_frame, encode_frame
 
 #: A frame ends with the document that fills it up to so many ids.
-FRAME_IDS = 2_000_000
-#: Words of which a task remembers the ids.
-REMEMBERED = 1_000_000
+FRAME_IDS = 1_000_000
+#: Words of which a Python worker remembers the ids.
+REMEMBERED = 500_000
+#: What often follows a word without a space.
+_AFTER_WORDS = ".,;:!?"
 
 
 class WordIds:
     """Token ids of texts as bytes (little-endian, 32 bits each), by a tokenizer that never joins words across spaces.
 
     Words are encoded once and remembered. Spaces and line feeds are cut at, all other
-    white space is left to the tokenizer.
+    white space is left to the tokenizer. New words go to the tokenizer as one text if it
+    marks the last token of each word, since that is much faster than one by one.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        self.encode_batch = Tokenizer.from_str(tokenizer).encode_batch_fast
+        self.tokenizer = Tokenizer.from_str(tokenizer)
         self.known: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab() if suffix else {}
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        known = self.known
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, self.encode_batch(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._learn({word for words in split for word in words if word not in self.known})
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new words; what follows a word of letters is encoded apart, as the tokenizer cuts there too."""
+        cut = {word: word.rstrip(_AFTER_WORDS) for word in new}
+        cut = {word: stem if stem.isalpha() else word for word, stem in cut.items()}
+        parts = {*cut.values(), *(word[len(stem) :] for word, stem in cut.items())} - self.known.keys()
+        letters = [part for part in parts if part.isalpha()] if self.ends_word.any() else []
+        if letters:
+            ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) == len(letters):
+                self.known.update((part, ids[a:b].tobytes()) for part, a, b in zip(letters, [0, *ends], ends))
+                parts.difference_update(letters)
+        parts = list(parts)
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False), strict=True):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        self.known.update((word, self.known[stem] + self.known[word[len(stem) :]]) for word, stem in cut.items() if stem != word)
+
+
+_words: dict[str, WordIds] = {}
+
+
+def word_ids(tokenizer: str) -> WordIds:
+    """The encoder of this Python worker for a tokenizer's JSON text; it serves all tasks that the worker runs."""
+    if tokenizer not in _words:
+        _words.clear()
+        _words[tokenizer] = WordIds(tokenizer)
+    return _words[tokenizer]
 
 
 def write_token_files(documents: DataFrame, tokenizer_file: str | Path, end_id: int, path: str) -> None:
@@ -57,7 +89,7 @@ def write_token_files(documents: DataFrame, tokenizer_file: str | Path, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
-        words, part = WordIds(tokenizer.value), TaskContext.get().partitionId()
+        words, part = word_ids(tokenizer.value), TaskContext.get().partitionId()
         doc_ids, ids, size, before = [], [], 0, 0
 
         def frame():
