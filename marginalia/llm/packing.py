@@ -22,6 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from marginalia.llm.token_files import word_ids
 from marginalia.operators.numbering import number_sorted
+from marginalia.session import materialize
 
 #: Lengths are rounded up to so many steps for the patterns, which have at most so many lengths.
 STEPS, IN_PATTERN = 128, 3
@@ -188,7 +189,8 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
 
     ``pieces`` needs doc_id, piece and length (1 to ``size``); columns sequence_id and offset are replaced.
     """
-    pieces = number_sorted(pieces.drop("sequence_id", "offset"), out="_number", order_by=["length", "doc_id", "piece"], start=0)
+    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")  # a sort reads its rows twice
+    pieces = number_sorted(pieces, out="_number", order_by=["length", "doc_id", "piece"], start=0)
     histogram = dict(pieces.groupBy("length").count().collect())  # one row for each length up to size
     runs = Plan(histogram, size).runs
     plan = pieces.sparkSession.sparkContext.broadcast(np.array(runs, np.int64).reshape(-1, 5).T)  # a few runs for each length
