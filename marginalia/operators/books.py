@@ -9,7 +9,8 @@ so the work is split by link component:
   resolve to a single book; its final ISBN and authors follow from a few
   aggregates over the component's mentions and per-file first occurrences;
 * other components are replayed in arrival order, streamed through one task per
-  component (memory holds its books, not its mentions).
+  component (memory holds its books, not its mentions), or resolved in rounds of
+  joins over all tasks if they have very many mentions (see ``rounds``).
 
 Per-file caches decide which repeated mentions are skipped; both paths apply them.
 """
@@ -22,10 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginalia.operators.components import book_key_links, connected_components, name_node
-from marginalia.operators.numbering import number_sorted, running_aggregate
+from marginalia.operators.numbering import number_sorted, running_aggregate, running_last
 from marginalia.operators.replay import NOT_SET, REPLAY_SCHEMA, _NEW_BASE, replay_partitions
+from marginalia.operators.rounds import resolve_in_rounds
 from marginalia.session import materialize
 
+#: Mentions of one component that a single task may replay.
+SERIAL_MENTIONS = 1_000_000
+
 
 @dataclass(frozen=True)
 class BookResolution:
@@ -211,6 +216,42 @@ def _simple_changes(books: DataFrame, flags: DataFrame) -> DataFrame:
     return authors_changes.unionByName(isbn_changes)
 
 
+def _resolve_ambiguous(mentions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Resolve components where order matters (REPLAY_SCHEMA): large ones in rounds over all tasks, others in one task each."""
+    counts = mentions.groupBy("component").count()
+    large = materialize(counts.where(F.col("count") > SERIAL_MENTIONS).select("component"), "large", rows=0)
+    done = None
+    if not large.isEmpty():
+        done = materialize(resolve_in_rounds(*(rows.join(large, "component", "left_semi") for rows in (mentions, stored))), "resolved")
+        settled = done.select("component").distinct()
+        mentions, stored = (rows.join(settled, "component", "left_anti") for rows in (mentions, stored))
+    not_set = F.lit(NOT_SET).cast("long")
+    rows = mentions.select("component", F.lit(False).alias("is_stored"), not_set.alias("id"), "file_id", "rec_seq", "isbn", "name", "authors").unionByName(
+        stored.select("component", F.lit(True).alias("is_stored"), "id", not_set.alias("file_id"), not_set.alias("rec_seq"), "isbn", "name", "authors")
+    )
+    # Streamed per partition in component order, stored books first, then load order.
+    replayed = (
+        rows.repartition("component")
+        .sortWithinPartitions("component", F.col("is_stored").desc(), "file_id", "rec_seq")
+        .mapInPandas(replay_partitions, REPLAY_SCHEMA)
+        .transform(materialize)
+    )
+    return replayed if done is None else replayed.unionByName(done)
+
+
+def _cached_books(repeats: DataFrame, log: DataFrame) -> DataFrame:
+    """component, file_id, rec_seq, book_ref: the book that a file's cache holds for each repeated mention when it arrives.
+
+    ``log`` has what resolution wrote to the caches: a later entry for an ISBN and name replaces an earlier one.
+    """
+    keys = ["component", "file_id", "isbn", "name"]
+    rows = repeats.select(*keys, "rec_seq", F.lit(None).cast("long").alias("written")).unionByName(
+        log.select(*keys, "rec_seq", F.col("book_ref").alias("written"))
+    )
+    found = running_last(rows, {"book_ref": F.col("written")}, order_by="rec_seq", partition_by=keys)
+    return found.where(F.col("written").isNull()).select("component", "file_id", "rec_seq", "book_ref")
+
+
 def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool = False) -> BookResolution:
     """Resolve the books of a load onto the stored catalogue, in arrival order.
 
@@ -257,35 +298,20 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
     simple_map = sm.join(simple_books.select("component", "stored_id", "created_file_id", "created_rec_seq"),
                          "component").select("file_id", "rec_seq", "stored_id", "created_file_id", "created_rec_seq")
 
-    # Other components, replayed in arrival order. A repeat within one file of a
-    # mention with both an ISBN and a name is always a cache hit (resolution
-    # leaves exactly that pair on the book), so it skips the replay and takes
-    # the book of the file's first such mention.
+    # Other components. A repeat within one file of a mention with both an ISBN and
+    # a name always hits the file's cache and changes no book, so it is set aside.
     amb = m.where(~F.col("simple"))
     heads = amb.groupBy("component", "file_id", "isbn", "name").agg(F.min("rec_seq").alias("head_rec_seq"))
     amb = amb.join(heads, ["component", "file_id", "isbn", "name"])
     repeat = (F.col("isbn") != "") & (F.col("name") != "") & (F.col("rec_seq") > F.col("head_rec_seq"))
-    repeats = amb.where(repeat).select("component", "file_id", "rec_seq", "head_rec_seq")
-    am = amb.where(~repeat).select(
-        "component", F.lit(False).alias("is_stored"), F.lit(NOT_SET).cast("long").alias("id"),
-        "file_id", "rec_seq", "isbn", "name", "authors",
-    )
-    ast = s.where(~F.col("simple") & F.col("has_mentions")).select(
-        "component", F.lit(True).alias("is_stored"), "id",
-        F.lit(NOT_SET).cast("long").alias("file_id"), F.lit(NOT_SET).cast("long").alias("rec_seq"),
-        "isbn", "name", "authors",
-    )
-    # Streamed per partition in component order, stored books first, then load order.
-    replayed = (
-        am.unionByName(ast)
-        .repartition("component")
-        .sortWithinPartitions("component", F.col("is_stored").desc(), "file_id", "rec_seq")
-        .mapInPandas(replay_partitions, REPLAY_SCHEMA)
-    )
-    replayed = replayed.transform(materialize)
+    repeats = amb.where(repeat).select("component", "file_id", "rec_seq", "isbn", "name")
+    am = amb.where(~repeat).select("component", "file_id", "rec_seq", "isbn", "name", "authors")
+    ast = s.where(~F.col("simple") & F.col("has_mentions")).select("component", "id", "isbn", "name", "authors")
+    replayed = _resolve_ambiguous(materialize(am, "ambiguous"), ast)
     rp_books = replayed.where(F.col("kind") == "book")
-    rp_map = replayed.where(F.col("kind") == "mention").select(
-        "component", "file_id", "rec_seq", "book_ref"
+    rp_mentions = replayed.where(F.col("kind") == "mention")
+    rp_map = rp_mentions.select("component", "file_id", "rec_seq", "book_ref").unionByName(
+        _cached_books(repeats, rp_mentions.where(F.col("isbn").isNotNull()))
     )
 
     # Number the books the load created, in order of their creating mention.
@@ -325,10 +351,7 @@ def resolve_books(mentions: DataFrame, stored: DataFrame, *, with_changes: bool
     replay_ids = rp_map.join(rp_ids.select("component", "book_ref", "book_id"), ["component", "book_ref"]).select(
         "file_id", "rec_seq", "book_id"
     )
-    repeat_ids = repeats.join(
-        replay_ids.select("file_id", F.col("rec_seq").alias("head_rec_seq"), "book_id"), ["file_id", "head_rec_seq"]
-    ).select("file_id", "rec_seq", "book_id")
-    book_map = simple_ids.unionByName(replay_ids).unionByName(repeat_ids)
+    book_map = simple_ids.unionByName(replay_ids)
 
     if with_changes:
         sb = simple_final.withColumn("book_ref", F.col("book_id"))

@@ -86,6 +86,27 @@ def running_aggregate(
     return result if keep_chunk else result.drop("_chunk")
 
 
+def running_last(df: DataFrame, values: dict[str, Column], *, order_by: str, partition_by: Sequence[str], chunk_rows: int | None = None) -> DataFrame:
+    """Add each of ``values`` as it last was: its latest non-null value up to a row, and before it as ``<name>_before``.
+
+    ``order_by`` is a non-negative integral column and unique within a partition, whose columns
+    hold no nulls. Like ``running_aggregate``, no window touches more than one chunk of rows.
+    """
+    keys = [*partition_by, "_chunk"]
+    rows = df.withColumn("_chunk", F.floor(F.col(order_by) / F.lit(chunk_rows or DEFAULT_CHUNK_ROWS)))
+    rows = rows.withColumns({f"_{name}": value for name, value in values.items()})
+    last = [F.max_by(f"_{name}", F.when(F.col(f"_{name}").isNotNull(), F.col(order_by))).alias(f"_{name}") for name in values]
+    before = Window.partitionBy(*partition_by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*keys).agg(*last).select(*keys, *(F.last(f"_{name}", True).over(before).alias(f"_{name}_offset") for name in values))
+    within = Window.partitionBy(*keys).orderBy(order_by)
+    found = {}
+    for name in values:
+        for column, until in ((name, 0), (f"{name}_before", -1)):
+            here = F.last(f"_{name}", True).over(within.rowsBetween(Window.unboundedPreceding, until))
+            found[column] = F.coalesce(here, F.col(f"_{name}_offset"))
+    return rows.join(offsets, keys).withColumns(found).drop("_chunk", *(f"_{name}{end}" for name in values for end in ("", "_offset")))
+
+
 def number_sorted(df: DataFrame, *, out: str, order_by: Sequence[str | Column], start: int = 1) -> DataFrame:
     """Number all rows ``start``, ``start + 1``, ... in ``order_by`` order, whatever the types of its columns.
 

@@ -1,7 +1,9 @@
 """Arrival-order replay of book resolution for link components.
 
 Used only for components where resolution is not a plain grouping (several
-names, several ISBNs or several stored books). Spark hash-partitions the rows by
+names, several ISBNs or several stored books) and that have few enough mentions
+for one task; see ``rounds`` for the others. A mention's row carries the ISBN and
+name under which its file's cache has the book from then on, if it wrote there. Spark hash-partitions the rows by
 component and sorts each partition (component, stored books first, then mentions
 in load order); :func:`replay_partitions` streams through the sorted batches, so
 memory holds the books of one component and one file's cache, never the
@@ -105,8 +107,11 @@ class ComponentReplay:
                 self.books[ref] = [isbn, name, authors]
                 self.created[ref] = (file_id, rec_seq)
                 self._index(ref, isbn, name)
-            self.cache[(self.books[ref][0], self.books[ref][1])] = ref
-        out.append((self.component, "mention", ref, file_id, rec_seq, None, None, None, None, None, None))
+            key = self.books[ref][0], self.books[ref][1]
+            self.cache[key] = ref
+        else:
+            key = None, None
+        out.append((self.component, "mention", ref, file_id, rec_seq, *key, None, None, None, None))
 
     def finish(self, out: list) -> None:
         for ref, (isbn, name, authors) in self.books.items():
@@ -141,10 +146,3 @@ def replay_partitions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         out = []
         state.finish(out)
         yield pd.DataFrame(out, columns=_COLUMNS)
-
-
-def replay_component(rows: pd.DataFrame) -> pd.DataFrame:
-    """Replay one component given as a whole frame (stored books and mentions)."""
-    rows = rows.assign(_order=(~rows["is_stored"]).astype(int)).sort_values(["_order", "file_id", "rec_seq"])
-    frames = list(replay_partitions(iter([rows.drop(columns="_order")])))
-    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=_COLUMNS)

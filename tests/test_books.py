@@ -1,10 +1,9 @@
 import random
 
-import pandas as pd
 import pytest
 
+from marginalia.operators import books, rounds
 from marginalia.operators.books import match_books, resolve_books
-from marginalia.operators.replay import _NEW_BASE, replay_component
 from marginalia.schemas import BOOKS
 
 MENTIONS = "file_id long, rec_seq long, isbn string, name string, authors string"
@@ -46,61 +45,77 @@ def test_book_merge_cases(spark, case):
     assert [r.id for r in res.books.orderBy("id").collect()] == list(range(1, len(expected) + 1))
 
 
-def _model(mentions, stored):
-    rows = pd.concat(
-        [
-            pd.DataFrame(
-                {"component": "all", "is_stored": False, "id": None, "file_id": [m[0] for m in mentions],
-                 "rec_seq": [m[1] for m in mentions], "isbn": [m[2] for m in mentions],
-                 "name": [m[3] for m in mentions], "authors": [m[4] for m in mentions]}
-            ),
-            pd.DataFrame(
-                {"component": "all", "is_stored": True, "id": [b[0] for b in stored], "file_id": None,
-                 "rec_seq": None, "isbn": [b[1] for b in stored], "name": [b[2] for b in stored],
-                 "authors": [b[3] for b in stored]}
-            ),
-        ],
-        ignore_index=True,
+def _plain_resolution(mentions, stored):
+    """The rules as a plain loop: each file has a cache, and every lookup searches all books."""
+    books = {book_id: list(fields) for book_id, *fields in stored}
+    found, changes, file, cache = [], [], None, {}
+    for file_id, rec_seq, *given in sorted(mentions):
+        if file_id != file:
+            file, cache = file_id, {}
+        book_id = cache.get(tuple(given[:2]))
+        if book_id is None:
+            same = [i for i in sorted(books) if given[0] and books[i][0] == given[0]] or [i for i in sorted(books) if books[i][1] == given[1]]
+            if same:
+                book_id = same[0]
+                for i, field in enumerate(("isbn", "name", "authors")):
+                    if given[i] and given[i] != books[book_id][i]:
+                        changes.append((book_id, file_id, rec_seq, field, books[book_id][i], given[i]))
+                        books[book_id][i] = given[i]
+            else:
+                book_id = max(books, default=0) + 1
+                books[book_id] = given
+            cache[tuple(books[book_id][:2])] = book_id
+        found.append((file_id, rec_seq, book_id))
+    return sorted((i, *fields) for i, fields in books.items()), sorted(found), sorted(changes)
+
+
+def _resolution(spark, mentions, stored):
+    res = resolve_books(spark.createDataFrame(mentions, MENTIONS), spark.createDataFrame(stored, BOOKS), with_changes=True)
+    tables = (
+        res.books.select("id", "isbn", "name", "authors"), res.book_map.select("file_id", "rec_seq", "book_id"),
+        res.changes.select("book_id", "file_id", "rec_seq", "field", "old_value", "new_value"),
     )
-    out = replay_component(rows)
-    top = max([b[0] for b in stored], default=0)
-    books = out[out.kind == "book"]
-    new = books[books.book_ref >= _NEW_BASE].sort_values(["file_id", "rec_seq"])
-    ids = {ref: top + 1 + i for i, ref in enumerate(new.book_ref)}
-    books = sorted((ids.get(r, r), i, n, a) for r, i, n, a in zip(books.book_ref, books.isbn, books.name, books.authors))
-    ment = out[out.kind == "mention"]
-    bmap = sorted((f, s, ids.get(r, r)) for f, s, r in zip(ment.file_id, ment.rec_seq, ment.book_ref))
-    return books, bmap
-
-
-def test_resolution_matches_sequential_model_on_random_loads(spark):
-    rng = random.Random(7)
+    return tuple(sorted(map(tuple, table.collect())) for table in tables)
+
+
+def test_a_repeat_takes_the_book_its_cache_had_last(spark):
+    stored = [(1, "1", "A0", ""), (2, "1", "A", "")]
+    mentions = _mentions("(1,A,-) (1,D,-) (-,A,-) (1,A,-)")
+    _, found, _ = got = _resolution(spark, mentions, stored)
+    assert [book_id for _, _, book_id in found] == [1, 1, 2, 2]
+    assert got == _plain_resolution(mentions, stored)
+
+
+@pytest.mark.parametrize("serial_mentions", [1_000_000, 4])
+def test_resolution_matches_a_plain_loop_on_random_loads(spark, monkeypatch, serial_mentions):
+    monkeypatch.setattr(books, "SERIAL_MENTIONS", serial_mentions)
+    monkeypatch.setattr(rounds, "LEAST_PROGRESS", 1)
+    rng = random.Random(7 + serial_mentions)
     mentions, stored, next_id = [], [], 1
     for scenario in range(150):
-        names = [f"s{scenario}n{i}" for i in range(rng.randint(1, 3))] + ([""] if rng.random() < 0.2 else [])
+        names = [f"s{scenario}n{i}" for i in range(rng.randint(1, 3))] + ([""] if rng.random() < 0.05 else [])
         isbns = [""] * 2 + [f"s{scenario}i{i}" for i in range(rng.randint(0, 3))]
         authors = ["", "", "x", "y", "z"]
-        for _ in range(rng.randint(0, 2)):
+        for _ in range(rng.randint(0, 3)):
             stored.append((next_id, rng.choice(isbns), rng.choice(names), rng.choice(authors)))
             next_id += rng.randint(1, 3)
-        for _ in range(rng.randint(1, 8)):
-            f = rng.randint(1, 4)
-            mentions.append((f, rng.randint(1, 10_000), rng.choice(isbns), rng.choice(names), rng.choice(authors)))
-    # one mention per (file_id, rec_seq)
-    mentions = list({(m[0], m[1]): m for m in mentions}.values())
-    # blank names are shared by all scenarios and join them into one large component
-    exp_books, exp_map = _model(mentions, stored)
-    res = resolve_books(spark.createDataFrame(mentions, MENTIONS), spark.createDataFrame(stored, BOOKS))
-    got_books = sorted(tuple(r) for r in res.books.select("id", "isbn", "name", "authors").collect())
-    got_map = sorted(tuple(r) for r in res.book_map.select("file_id", "rec_seq", "book_id").collect())
-    assert got_books == exp_books
-    assert got_map == exp_map
+        for _ in range(rng.randint(1, 12)):
+            mentions.append((rng.randint(1, 3), rng.randint(1, 10_000), rng.choice(isbns), rng.choice(names), rng.choice(authors)))
+    mentions = list({m[:2]: m for m in mentions}.values())
+    assert _resolution(spark, mentions, stored) == _plain_resolution(mentions, stored)
+
+
+def test_components_that_do_not_settle_are_replayed(spark, monkeypatch):
+    monkeypatch.setattr(books, "SERIAL_MENTIONS", 0)
+    monkeypatch.setattr(rounds, "MOST_ROUNDS", 2)
+    mentions = _mentions("(1,A,x) (1,B,x) (2,B,x) (2,C,y) (-,B,z) (3,C,-) / (1,C,-) (9,Z,-) (9,Y,-)")
+    assert _resolution(spark, mentions, []) == _plain_resolution(mentions, [])
 
 
 def test_match_books_against_fixed_catalogue(spark):
-    books = spark.createDataFrame([(5, "1", "A", ""), (3, "", "A", ""), (9, "2", "B", "")], BOOKS)
+    catalogue = spark.createDataFrame([(5, "1", "A", ""), (3, "", "A", ""), (9, "2", "B", "")], BOOKS)
     m = spark.createDataFrame(
         [(1, 1, "1", "Z", ""), (1, 2, "7", "A", ""), (1, 3, "", "B", ""), (1, 4, "", "C", "")], MENTIONS
     )
-    got = {r.rec_seq: (r.book_id, r.matched_on) for r in match_books(m, books).collect()}
+    got = {r.rec_seq: (r.book_id, r.matched_on) for r in match_books(m, catalogue).collect()}
     assert got == {1: (5, "isbn"), 2: (3, "name"), 3: (9, "name"), 4: (None, "none")}
