@@ -124,12 +124,13 @@ def assign_new_ids(merged: DataFrame, top_id: int) -> DataFrame:
     return merged.join(numbered, KEY, "left").withColumn("id", F.coalesce("stored_id", "new_id")).drop("new_id")
 
 
-def upsert(mentions: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert(mentions: DataFrame, stored: DataFrame, all_stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge mentions (see :func:`merge_rows`) into the stored annotations.
 
-    Returns one row per touched key with its id, and the whole annotation table after the merge.
+    Returns one row per touched key with its id, and the annotation table after the merge.
+    ``stored`` may be the part of ``all_stored`` that has all annotations of the mentioned books.
     """
-    top = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
+    top = (stored if all_stored is None else all_stored).agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
     merged = assign_new_ids(collapse(merge_rows(mentions, stored)), top).transform(materialize)
     touched = merged.where(F.col("stored_id").isNotNull()).select(F.col("stored_id").alias("id"))
     annotations = stored.join(touched, "id", "left_anti").unionByName(

@@ -27,7 +27,7 @@ from marginalia.operators.books import BookResolution, resolve_books
 from marginalia.operators.extract import Staged, stage
 from marginalia.sources import tables
 from marginalia.sources.clippings import concatenated_stream_lines, frame_pieces
-from marginalia.sources.library import Library, LibraryStore, empty_library, parse_annotations
+from marginalia.sources.library import Library, LibraryStore, bucket_of, empty_library, parse_annotations
 from marginalia.sources.tables import Exports
 from marginalia.session import materialize
 
@@ -45,6 +45,8 @@ class LoadResult:
     existed: DataFrame  # file_id, rec_seq, book_id, existed
     report: DataFrame  # file_id, path, inserted, updated, skipped, rejected
     stored: Library  # the library before the load
+    buckets: list[int] | None  # the stored buckets that the load touches; None if the library is in no store
+    touched: Library  # the library after the load, with the annotations of these buckets only
 
 
 def stored_library_from_tables(spark: SparkSession, folder: str, name: str = "library") -> Library:
@@ -114,11 +116,16 @@ def load(
     resolution = resolve_books(book_mentions, stored.books)
     book_map = resolution.book_map.transform(materialize)
     with_books = mentions.join(book_map, ["file_id", "rec_seq"])
-    merged, annotations = ann.upsert(with_books, stored.annotations)
+    buckets, part, rest = None, stored.annotations, None
+    if stored.snapshot is not None:
+        buckets = [row["bucket"] for row in book_map.select(bucket_of("book_id")).distinct().collect()]  # BUCKET_COUNT at most
+        part, rest = stored.snapshot.split_annotations(buckets)
+    merged, annotations = ann.upsert(with_books, part, stored.annotations)
+    touched = Library(books=resolution.books, annotations=annotations)
     existed = ann.mention_existed(with_books, merged)
     files = exports.files if report_files is None else report_files
     report = ingest_report(files, staged, merged)
-    library = Library(books=resolution.books, annotations=annotations)
+    library = touched if rest is None else Library(books=resolution.books, annotations=annotations.unionByName(rest))
     return LoadResult(
         library=library,
         staged=staged,
@@ -127,6 +134,8 @@ def load(
         existed=existed,
         report=report,
         stored=stored,
+        buckets=buckets,
+        touched=touched,
     )
 
 
@@ -172,7 +181,8 @@ def run_load(
     result = load(exports, stored, staged=staged)
     last = exports.files.agg(F.max("file_id").alias("m")).first()["m"]
     snapshot = store.write(
-        result.library,
+        result.touched,
+        buckets=result.buckets,
         label=label,
         last_file_id=last,
         rejects=staged.rejects,
@@ -237,4 +247,4 @@ def leave_partial_snapshot(store: LibraryStore) -> None:
     """Write the books of the next snapshot without committing it, as a crash would."""
     last = store.latest()
     n = (last["snapshot"] if last else 0) + 1
-    store.read(check=False).books.write.mode("overwrite").parquet(f"{store.root}/snapshot={n}/books")
+    store.read().books.write.mode("overwrite").parquet(f"{store.root}/snapshot={n}/books")

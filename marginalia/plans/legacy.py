@@ -53,4 +53,4 @@ def legacy_ingest(spark: SparkSession, exports: Exports, stored: Library, store:
     result = load(exports, stored, staged=staged, book_only=book_only)
     last = exports.files.agg(F.max("file_id").alias("m")).first()["m"]
     n = store.write(result.library, label="legacy", last_file_id=last, rejects=staged.rejects, report=result.report)
-    return annotation_rows(store.read(check=False))
+    return annotation_rows(store.read())

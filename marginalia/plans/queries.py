@@ -410,7 +410,7 @@ def write_library_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _written_rows(store: LibraryStore) -> DataFrame:
-    return ing.annotation_rows(store.read(check=False))
+    return ing.annotation_rows(store.read())
 
 
 def _ingest(spark: SparkSession, folder: str, exports: tables.Exports, *, initial: Library | None = None,
@@ -598,7 +598,7 @@ def merge_libraries(spark: SparkSession, folder: str) -> DataFrame:
 
 def highlights_with_notes(spark: SparkSession, folder: str) -> DataFrame:
     """The notes of both libraries, each next to the highlights it was written on."""
-    return library_merge.highlights_with_notes(_both_libraries(spark, folder).read(check=False).annotations)
+    return library_merge.highlights_with_notes(_both_libraries(spark, folder).read().annotations)
 
 
 def superseded_highlights(spark: SparkSession, folder: str) -> DataFrame:

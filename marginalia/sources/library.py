@@ -2,11 +2,15 @@
 
 Layout under a library root::
 
-    snapshot=<n>/books/        written first
-    snapshot=<n>/annotations/  written last
+    snapshot=<n>/books/bucket=<b>/        written first
+    snapshot=<n>/annotations/bucket=<b>/  written last
+    snapshot=<n>/buckets/                 which snapshot holds each bucket's rows
     snapshot=<n>/rejects/, snapshot=<n>/report/, snapshot=<n>/book_map/
     _commits/                  append-only log; a snapshot exists once logged
 
+Both tables are dealt into buckets by book. A load writes the buckets of the books it
+touches; for all others the snapshot points to the earlier one that wrote them last.
+
 A snapshot is committed by appending one row to ``_commits`` after both tables
 are complete, so a partly written snapshot is never read. A new snapshot always
 gets a number above every committed one; the snapshot being read is never
@@ -19,7 +23,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +44,24 @@ COMMITS = T.StructType(
 )
 
 
+BUCKETS = T.StructType(
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("snapshot", T.LongType()),
+    ]
+)
+#: Buckets of a library. A library keeps the number it was written with, so this must not change.
+BUCKET_COUNT = 64
+#: The tables in buckets, and the column that names the book.
+_BOOK_ID = {"books": "id", "annotations": "book_id"}
+
+
+def bucket_of(book_id: str) -> Column:
+    """The bucket of a book's rows; rows without a book are in bucket 0."""
+    return F.coalesce(F.pmod(F.xxhash64(F.col(book_id).cast("long")), F.lit(BUCKET_COUNT)), F.lit(0)).cast("int").alias("bucket")
+
+
 class UnreadableLocation(ValueError):
     """A stored location is neither empty nor a JSON object of integer members."""
 
@@ -48,6 +70,18 @@ class UnreadableLocation(ValueError):
 class Library:
     books: DataFrame  # id, isbn, name, authors ('' for NULL)
     annotations: DataFrame  # id, book_id, text, location struct, ts, origin, type
+    snapshot: Snapshot | None = None  # where the tables are stored, if a store has them
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    store: LibraryStore
+    number: int
+
+    def split_annotations(self, buckets: list[int]) -> tuple[DataFrame, DataFrame]:
+        """The stored annotations in ``buckets`` and all others; reading one part reads no file of the other."""
+        others = [b for b in range(BUCKET_COUNT) if b not in buckets]
+        return tuple(parse_annotations(self.store.read_table(self.number, "annotations", part), check=False) for part in (buckets, others))
 
 
 def empty_library(spark: SparkSession) -> Library:
@@ -128,18 +162,48 @@ class LibraryStore:
     def has_label(self, label: str) -> bool:
         return self.commits().where(F.col("label") == label).limit(1).count() > 0
 
-    def read_table(self, snapshot: int, table: str) -> DataFrame:
-        return self.spark.read.parquet(self._path(snapshot, table))
-
-    def read(self, *, check: bool = True) -> Library:
-        """The newest committed snapshot, or an empty library when there is none."""
+    def bucket_places(self, snapshot: int | None) -> dict[tuple[str, int], int]:
+        """The snapshot that holds each table's bucket, as seen from ``snapshot``; buckets without rows are left out."""
+        if snapshot is None:
+            return {}
+        rows = self.spark.read.schema(BUCKETS).parquet(self._path(snapshot, "buckets")).collect()
+        return {(row["table"], row["bucket"]): row["snapshot"] for row in rows}
+
+    def read_table(self, snapshot: int, table: str, buckets: list[int] | None = None) -> DataFrame:
+        """A table as of a snapshot; only the given ``buckets`` of it, if any are named."""
+        if table not in _BOOK_ID:
+            return self.spark.read.parquet(self._path(snapshot, table))
+        paths = [
+            f"{self._path(place, table)}/bucket={bucket}"
+            for (name, bucket), place in sorted(self.bucket_places(snapshot).items())
+            if name == table and (buckets is None or bucket in buckets)
+        ]
+        schema = schemas.BOOKS if table == "books" else schemas.ANNOTATIONS_STORED
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read(self) -> Library:
+        """The newest committed snapshot, or an empty library when there is none.
+
+        Locations are not checked again, as ``write`` has put them into their canonical form.
+        """
         last = self.latest()
         if last is None:
             return empty_library(self.spark)
         n = last["snapshot"]
         books = normalize_books(self.read_table(n, "books"))
         ann = self.read_table(n, "annotations")
-        return Library(books=books, annotations=parse_annotations(ann, check=check))
+        return Library(books=books, annotations=parse_annotations(ann, check=False), snapshot=Snapshot(self, n))
+
+    def _write_buckets(self, snapshot: int, table: str, rows: DataFrame, buckets: list[int] | None) -> list[tuple[str, int, int]]:
+        """Write a table's rows, or those in ``buckets``; returns where the buckets that have rows are."""
+        rows = rows.withColumn("bucket", bucket_of(_BOOK_ID[table]))
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin(buckets))
+        path = self._path(snapshot, table)
+        # One file for each bucket, or several for a very large one.
+        rows.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        written = self.spark.read.schema(T.StructType([*rows.drop("bucket").schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(path)
+        return [(table, row["bucket"], snapshot) for row in written.select("bucket").distinct().collect()]
 
     def write(
         self,
@@ -150,20 +214,24 @@ class LibraryStore:
         rejects: DataFrame | None = None,
         report: DataFrame | None = None,
         book_map: DataFrame | None = None,
+        buckets: list[int] | None = None,
     ) -> int:
         """Write a new snapshot (books first, annotations last) and commit it.
 
+        With ``buckets``, only rows in these are written (``library`` need not have others), and
+        the rest of the newest snapshot stays as it is.
         ``book_map`` tells what became of the books of a merge: old_book_id, book_id.
         """
         last = self.latest()
         n = (last["snapshot"] if last else 0) + 1
-        library.books.write.mode("overwrite").parquet(self._path(n, "books"))
+        places = {} if buckets is None else {key: place for key, place in self.bucket_places(last and last["snapshot"]).items() if key[1] not in buckets}
+        written = self._write_buckets(n, "books", library.books, buckets)
         for name, table in (("rejects", rejects), ("report", report), ("book_map", book_map)):
             if table is not None:
                 table.write.mode("overwrite").parquet(self._path(n, name))
-        annotations_for_storage(library.annotations).write.mode("overwrite").parquet(
-            self._path(n, "annotations")
-        )
+        written += self._write_buckets(n, "annotations", annotations_for_storage(library.annotations), buckets)
+        rows = [(*key, place) for key, place in places.items()] + written
+        self.spark.createDataFrame(rows, BUCKETS).coalesce(1).write.mode("overwrite").parquet(self._path(n, "buckets"))
         self.spark.createDataFrame(
             [(n, label, last_file_id, datetime.now(timezone.utc).replace(tzinfo=None))], COMMITS
         ).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")

@@ -2,9 +2,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from marginalia import schemas
 from marginalia.plans.ingest import annotation_rows, concatenated_clippings, load, resume_load, run_load
 from marginalia.session import scratch_path
-from marginalia.sources.library import LibraryStore, empty_library
+from marginalia.sources.library import Library, LibraryStore, empty_library, parse_annotations
 
 from .conftest import make_exports
 from .samples import DEVICE_TXT, V1_CSV, V2_CSV
@@ -66,3 +67,23 @@ def test_concatenated_stream_has_one_origin_and_cache(spark):
     assert [(r.text, r.origin, r.authors) for r in rows] == [("one", "stdin", "x"), ("two", "stdin", "y")]
     res = load(ex, empty_library(spark), staged=staged)
     assert [tuple(r) for r in res.library.books.collect()] == [(1, "", "T", "x")]
+
+
+def test_a_load_writes_the_buckets_of_its_books_only(spark):
+    store = LibraryStore(spark, scratch_path(spark, "test-buckets"))
+    books = [(i, "", f"Book {i}", "") for i in range(1, 301)]
+    notes = [(i, i % 300 + 1, f"Text {i}", "", None, "old", "note") for i in range(1, 901)] + [(901, None, "No book", "", None, "", "note")]
+    stored = Library(spark.createDataFrame(books, schemas.BOOKS), parse_annotations(spark.createDataFrame(notes, schemas.ANNOTATIONS_STORED)))
+    first = store.write(stored, label="first", last_file_id=None)
+    clippings = "".join(f"{title}\n- Your Note on page 1 | Added on Monday, March 4, 2019 9:05:07 PM\n\n{text}\n==========\n" for title, text in [("Book 7", "Text 6"), ("Book 7", "New"), ("Other", "New")])
+    result, second = run_load(spark, make_exports(spark, [(1, "a.txt", "clippings", clippings)]), store)
+
+    before, after = store.bucket_places(first), store.bucket_places(second)
+    moved = {key for key, place in after.items() if place == second}
+    assert {table for table, _ in moved} == {"books", "annotations"} and len(moved) <= 4
+    assert all(after[key] == before[key] for key in before.keys() - moved)
+    library = store.read()
+    for table in ("books", "annotations"):
+        assert sorted(map(str, getattr(library, table).collect())) == sorted(map(str, getattr(result.library, table).collect()))
+    assert library.books.count() == 301 and library.annotations.count() == 903
+    assert [(r.id, r.book_id, r.origin) for r in library.annotations.where("origin = 'a.txt'").orderBy("id").collect()] == [(6, 7, "a.txt"), (902, 7, "a.txt"), (903, 301, "a.txt")]
