@@ -21,7 +21,7 @@ from marginalia.llm.id_coder import decode_frame, encode_frame
 #: A frame ends with the document that fills it up to so many ids.
 FRAME_IDS = 1_000_000
 #: Words of which a Python worker remembers the ids.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
 #: What often follows a word without a space.
 _AFTER_WORDS = ".,;:!?"
 
@@ -48,7 +48,7 @@ class WordIds:
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        self._learn({word for words in split for word in words if word not in self.known})
+        self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, new: set[str]) -> None:
@@ -58,7 +58,7 @@ class WordIds:
         parts = {*cut.values(), *(word[len(stem) :] for word, stem in cut.items())} - self.known.keys()
         letters = [part for part in parts if part.isalpha()] if self.ends_word.any() else []
         if letters:
-            ids = np.array(self.tokenizer.encode(" ".join(letters), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
             ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
             if len(ends) == len(letters):
                 self.known.update((part, ids[a:b].tobytes()) for part, a, b in zip(letters, [0, *ends], ends))
