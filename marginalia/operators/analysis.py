@@ -50,14 +50,15 @@ def late_arriving_files(files: DataFrame) -> DataFrame:
 
 
 def _fingerprint(*cols: Column) -> tuple[Column, Column]:
-    return F.xxhash64(*cols), F.xxhash64(*cols, F.lit("second"))
+    # The leading value changes the state in which the second hash reads the columns.
+    return F.xxhash64(*cols), F.xxhash64(F.lit("second"), *cols)
 
 
 def repeated_export_files(files: DataFrame, lines: DataFrame, records: DataFrame) -> DataFrame:
     """'identical' and 'extends' relations between export files of one kind.
 
     ``lines`` are all lines with a dense per-file ``line_rank``; ``records`` are
-    the framed records (file_id, rec_seq from 1, raw). Texts and record prefixes
+    the framed records (file_id, rec_seq from 1, and raw: all that tells records apart). Texts and record prefixes
     are compared by 128-bit order-sensitive fingerprints, so no pairs of files
     are formed except those that match.
     """

@@ -226,7 +226,8 @@ def repeated_export_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     lines = dense_number(lines, out="line_rank", order_by=["line_no"], partition_by=["file_id"])
     clip_recs = _records(spark, folder).select("file_id", "rec_seq", "raw")
-    csv_recs = read_highlight_csv_records_full(spark, folder).select("file_id", "rec_seq", "raw")
+    # CSV records are equal if their fields are, however their lines end or are quoted.
+    csv_recs = read_highlight_csv_records_full(spark, folder).select("file_id", "rec_seq", F.to_json("fields").alias("raw"))
     return analysis.repeated_export_files(ex.files, lines, clip_recs.unionByName(csv_recs))
 
 

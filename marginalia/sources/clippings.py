@@ -99,7 +99,8 @@ def frame_pieces_as_scanned(lines: DataFrame) -> DataFrame:
     are removed only before a separator; a final piece left empty by the skips is
     no record; CR stays everywhere else. Empty records are kept (they fail later).
     """
-    pieces = cut_pieces(lines)
+    # The skipped character may be a `=`: then it can't be part of the next separator.
+    pieces = cut_pieces(lines.withColumn("line", F.regexp_replace("line", "={11}", "=" * 10 + "-")))
     last = pieces.groupBy("file_id").agg(F.max("piece_no").alias("_last"))
     pieces = pieces.join(last, "file_id")
     one = r"\A[\r\n\x{FEFF}]"

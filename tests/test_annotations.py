@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginalia.functions.location import location_json
-from marginalia.operators.annotations import collapse, merge_rows
+from marginalia.operators.annotations import collapse, mention_existed, merge_rows, upsert
 
 ROWS = "file_id long, rec_seq long, book_id long, text string, location struct<pageStart:bigint,pageEnd:bigint,locationStart:bigint,locationEnd:bigint>, ts timestamp, origin string, type string"
 L1 = (1, None, None, None)
@@ -58,3 +58,12 @@ def test_stored_row_comes_first(spark):
     mentions = spark.createDataFrame([(1, 1, 1, "t", L2, dt.datetime(1970, 1, 1), "", "highlight")], ROWS)
     m = collapse(merge_rows(mentions, stored)).first()
     assert m.stored_id == 7 and tuple(m.location) == L1 and m.ts == T and m.origin == "old" and m.type == "highlight"
+
+
+def test_mentions_exist_if_stored_or_seen_earlier_in_the_load(spark):
+    stored = spark.createDataFrame([(7, 1, "old", E, T, "o", "note")], ROWS.replace("file_id long, rec_seq long", "id long"))
+    keys = [(1, 1, 1, "old"), (1, 2, 1, "new"), (1, 3, 2, "new"), (2, 1, 1, "new"), (2, 2, 1, "old")]
+    mentions = spark.createDataFrame([(*key, E, T, "o", "note") for key in keys], ROWS)
+    merged, _ = upsert(mentions, stored)
+    got = {(r.file_id, r.rec_seq): (r.book_id, r.existed) for r in mention_existed(mentions, merged).collect()}
+    assert got == {(1, 1): (1, True), (1, 2): (1, False), (1, 3): (2, False), (2, 1): (1, True), (2, 2): (1, True)}

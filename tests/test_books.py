@@ -3,7 +3,7 @@ import random
 import pytest
 
 from marginalia.operators import books, rounds
-from marginalia.operators.books import match_books, resolve_books
+from marginalia.operators.books import distinct_book_mentions, match_books, resolve_books
 from marginalia.schemas import BOOKS
 
 MENTIONS = "file_id long, rec_seq long, isbn string, name string, authors string"
@@ -119,3 +119,10 @@ def test_match_books_against_fixed_catalogue(spark):
     )
     got = {r.rec_seq: (r.book_id, r.matched_on) for r in match_books(m, catalogue).collect()}
     assert got == {1: (5, "isbn"), 2: (3, "name"), 3: (9, "name"), 4: (None, "none")}
+
+
+def test_distinct_book_mentions_keep_the_first_place_and_the_last_authors(spark):
+    mentions = spark.createDataFrame(_mentions("(1,A,x) (-,A,-) (1,A,y) (1,A,-) / (1,A,-)"), MENTIONS)
+    assert sorted(map(tuple, distinct_book_mentions(mentions).collect())) == [
+        (1, "", "A", 1, 2, "", ""), (1, "1", "A", 3, 1, "x", "y"), (2, "1", "A", 1, 1, "", ""),
+    ]

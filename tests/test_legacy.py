@@ -1,5 +1,6 @@
 from marginalia.plans.legacy import legacy_ingest
 from marginalia.session import scratch_path
+from marginalia.sources.clippings import clipping_file_lines, frame_pieces_as_scanned
 from marginalia.sources.library import LibraryStore, empty_library
 
 from .conftest import make_exports
@@ -23,3 +24,10 @@ def test_legacy_load_keeps_crs_cuts_titles_and_stops_at_first_bad_record(spark):
     books = [(r.id, r.name) for r in store.read().books.orderBy("id").collect()]
     # The failing record's book was stored before its metadata line failed.
     assert books == [(1, "Tid"), (2, "Salt Roads"), (3, "Broken")]
+
+
+def test_a_skipped_equals_sign_is_no_part_of_the_next_separator(spark):
+    # Made-up records after runs of 20, 21 and 22 equals signs.
+    text = "one\n" + "=" * 20 + "\ntwo\n" + "=" * 21 + "\nthree" + "=" * 22 + "\nfour"
+    records = frame_pieces_as_scanned(clipping_file_lines(make_exports(spark, [(1, "a.txt", "clippings", text)])))
+    assert [r.raw for r in records.orderBy("rec_seq").collect()] == ["one", "=" * 9 + "\ntwo", "", "three", "", "four"]
