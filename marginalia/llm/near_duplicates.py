@@ -9,6 +9,7 @@ different groups then are compared wherever their rarest shingles allow a link.
 
 from __future__ import annotations
 
+import math
 import zlib
 from itertools import count
 
@@ -30,6 +31,8 @@ SKETCHES = 16
 IN_SKETCH = 3
 #: Pairs that one task compares, about.
 PAIRS_IN_TASK = 20_000
+#: Sizes of documents up to this factor apart meet in one class.
+SIZE_STEP = 1.04
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SKETCHES, dtype=np.uint64)[:, None]
 
@@ -185,7 +188,9 @@ def _possible_links(members: DataFrame, shingled: DataFrame) -> DataFrame:
 
     Shingles are put in one order for all documents: those of a single group, then from rare to
     common. Where the first shingle that two documents share comes too late in either, too few are
-    left for a link. So only the first fifth of each document is joined, which seldom holds common text.
+    left for a link. How many a link needs grows with both sizes, so documents meet by shingle and by the
+    size of the shorter one: it needs nearly nine tenths of its own shingles, and the longer one enters each
+    size only with shingles early enough for it. What many texts quote then joins none that differ elsewhere.
     """
     mixed = members.groupBy("key").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("key")
     left = members.join(mixed, "key").select("doc", "group").distinct()
@@ -194,17 +199,40 @@ def _possible_links(members: DataFrame, shingled: DataFrame) -> DataFrame:
     ordered = labelled.join(shared, "shingle").groupBy("doc", "group", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
     # ``rest``: the shingles from this one on.
     first = (
-        ordered.select("doc", "group", "size", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("at", "x"))
+        ordered.where(F.size("shared") >= SIMILARITY * F.col("size") - 1e-9)
+        .select("doc", "group", "size", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("at", "x"))
         .select("doc", "group", "size", "x.shingle", (F.col("n_shared") - F.col("at")).alias("rest"))
         .where(F.col("rest") >= SIMILARITY * F.col("size") - 1e-9)
         .transform(materialize)
     )
+
+    def needed(size, other):
+        return SIMILARITY / (1 + SIMILARITY) * (size + other) * (1 - 1e-9)
+
+    def size_class(size):
+        return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+    size = F.col("size")
+    shorter = first.where(F.col("rest") >= needed(size, size)).withColumn("class", size_class(size))
+    classes = F.sequence(size_class(F.ceil(SIMILARITY * size * (1 - 1e-9))), size_class(size))
+    longer = first.withColumn("class", F.explode(classes)).where(F.col("rest") >= needed(size, F.pow(F.lit(SIZE_STEP), "class")))
+    longer = longer.select("shingle", "class", F.col("group").alias("other"), F.col("doc").alias("leader"), F.col("size").alias("other_size"), F.col("rest").alias("other_rest"))
     # Groups are paired before their documents, so a large group costs nothing within itself.
-    groups = first.select("shingle", "group").distinct()
-    paired = groups.join(groups.withColumnRenamed("group", "other"), "shingle").where("group < other")
-    others = first.select("shingle", F.col("group").alias("other"), F.col("doc").alias("leader"), F.col("size").alias("other_size"), F.col("rest").alias("other_rest"))
-    need = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-9
-    return paired.join(first, ["shingle", "group"]).join(others, ["shingle", "other"]).where(F.least("rest", "other_rest") >= need).select("doc", "leader").distinct()
+    groups = shorter.groupBy("shingle", "class", "group").agg(F.min("size").alias("least_size"), F.max("rest").alias("most_rest"))
+    others = longer.groupBy("shingle", "class", "other").agg(
+        F.min("other_size").alias("least_other"), F.max("other_size").alias("most_other"), F.max("other_rest").alias("most_other_rest")
+    )
+    paired = groups.join(others, ["shingle", "class"]).where(
+        (F.col("group") != F.col("other")) & (F.col("least_size") <= F.col("most_other"))
+        & (F.least("most_rest", "most_other_rest") >= needed(F.col("least_size"), F.greatest("least_size", "least_other")))
+    )
+    met = paired.join(shorter, ["shingle", "class", "group"]).where(
+        (size <= F.col("most_other")) & (F.least("rest", "most_other_rest") >= needed(size, F.greatest("size", "least_other")))
+    )
+    met = met.join(longer, ["shingle", "class", "other"]).where(
+        (size <= F.col("other_size")) & (F.least("rest", "other_rest") >= needed(size, F.col("other_size")))
+    )
+    return met.select(F.least("doc", "leader").alias("doc"), F.greatest("doc", "leader").alias("leader")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:

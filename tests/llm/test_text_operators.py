@@ -1,5 +1,6 @@
 """Each text operator against a plain version or a round trip, with odd rows. All texts here are made up for the tests."""
 
+import itertools
 import os
 import random
 
@@ -165,6 +166,28 @@ def test_no_possible_link_of_a_bucket_is_left_out(spark):
     assert got <= pairs and {(i, j) for i, j in pairs if near_duplicates.similar(found[i], found[j])} <= got
 
 
+def test_groups_equal_a_comparison_of_all_pairs(table):
+    """Texts of many lengths that quote one passage: some are copies of an original with changes, most are not."""
+    rnd, passage, texts = random.Random(31), text(120, 32).split(), []
+    for i in range(40):
+        own = text(rnd.choice([5, 12, 20, 28, 200]), 100 + i).split()
+        texts.append([*own, *passage])
+        for _ in range(i % 4):
+            copy = list(texts[-1])
+            for k in rnd.sample(range(len(copy)), rnd.choice([1, 2, 3])):
+                copy[k] = f"new{rnd.randrange(10**9)}"
+            texts.append(copy[rnd.randrange(8) :])
+    rnd.shuffle(texts)
+    found = [near_duplicates.shingles([w.encode() for w in x]).astype(np.uint32) for x in texts]
+    group = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        if group[i] != group[j] and near_duplicates.similar(found[i], found[j]):
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicate_groups(table(*map(" ".join, texts))).collect()}
+    assert got == dict(enumerate(group)) and 1 < len(set(group)) < len(texts)
+
+
 def test_banded_alignment_equals_the_longest_common_subsequence():
     rnd = np.random.default_rng(2)
     for _ in range(200):
