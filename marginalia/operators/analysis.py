@@ -129,18 +129,11 @@ def export_overlap_pairs(mentions_with_books: DataFrame) -> DataFrame:
         .groupBy("files")
         .agg(F.count(F.lit(1)).alias("n_keys"))
     )
-    pairs = sets.select(
-        F.explode(
-            F.expr(
-                "flatten(transform(sequence(0, size(files) - 2), i -> "
-                "transform(slice(files, i + 2, size(files)), b -> named_struct('a', files[i], 'b', b))))"
-            )
-        ).alias("p"),
-        "n_keys",
-    )
-    return pairs.groupBy(F.col("p.a").alias("file_a"), F.col("p.b").alias("file_b")).agg(
-        F.sum("n_keys").cast("long").alias("shared_keys")
+    # One file of each pair, then the other: no row ever holds all pairs of a set.
+    pairs = sets.select("files", "n_keys", F.explode("files").alias("file_a")).select(
+        "file_a", F.explode(F.filter("files", lambda f: f > F.col("file_a"))).alias("file_b"), "n_keys"
     )
+    return pairs.groupBy("file_a", "file_b").agg(F.sum("n_keys").cast("long").alias("shared_keys"))
 
 
 def isbn_name_conflicts(mentions: DataFrame, books: DataFrame) -> DataFrame:
@@ -328,60 +321,44 @@ def superseded_highlights(annotations: DataFrame, gram: int = 8) -> DataFrame:
     )
 
 
-def near_duplicate_highlights(
-    annotations: DataFrame, *, bands: int = 20, rows: int = 5, min_similarity: float = 0.7
-) -> DataFrame:
-    """Pairs of highlights in one book whose 3-word shingle sets are nearly equal.
+def near_duplicate_highlights(annotations: DataFrame, min_similarity: float = 0.7) -> DataFrame:
+    """All pairs of highlights in one book whose sets of 3-word shingles have a Jaccard index of ``min_similarity`` or more.
 
-    MinHash signatures with ``bands`` x ``rows`` hashes bucket candidates (a pair
-    with Jaccard 0.9 is missed with probability about 2e-8); every candidate's
-    Jaccard index is then computed exactly from the shingle sets.
+    The shingles of each text are put in order from rare to common in its book. Two texts
+    that are similar enough share one of the first few, so only these are joined, with
+    bounds from the sizes and places; the index is then computed for each pair found.
     """
     words = F.split(F.lower(F.regexp_replace("text", r"(?U)\A\s+|\s+\z", "")), r"(?U)\s+")
-    h = annotations.where(F.col("type") == "highlight").select("id", "book_id", words.alias("w"))
-    h = h.withColumn("w", F.filter("w", lambda x: x != ""))
+    h = annotations.where(F.col("type") == "highlight").select("id", "book_id", F.filter(words, lambda x: x != "").alias("w"))
     shingles = F.array_distinct(
         F.transform(
             F.sequence(F.lit(0), F.size("w") - 3),
             lambda i: F.concat_ws(" ", F.get("w", i), F.get("w", i + 1), F.get("w", i + 2)),
         )
     )
-    docs = h.where(F.size("w") >= 3).select("id", "book_id", shingles.alias("sh"))
-    docs = docs.withColumn("hs", F.transform("sh", lambda s: F.xxhash64(s)))
-    n_hash = bands * rows
-    sig = F.transform(
-        F.sequence(F.lit(0), F.lit(n_hash - 1)),
-        lambda j: F.array_min(F.transform("hs", lambda x: F.xxhash64(x, j))),
-    )
-    docs = docs.withColumn("sig", sig).transform(materialize)
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("key")),
-    )
-    buckets = (
-        docs.select("id", "book_id", F.explode(band_keys).alias("bk"))
-        .groupBy("book_id", "bk.band", "bk.key")
-        .agg(F.array_sort(F.collect_set("id")).alias("ids"))
-        .where(F.size("ids") >= 2)
-    )
-    pairs = buckets.select(
-        "book_id",
-        F.explode(
-            F.expr(
-                "flatten(transform(sequence(0, size(ids) - 2), i -> "
-                "transform(slice(ids, i + 2, size(ids)), b -> named_struct('a', ids[i], 'b', b))))"
-            )
-        ).alias("p"),
-    ).select("book_id", F.col("p.a").alias("id_a"), F.col("p.b").alias("id_b")).distinct()
-    a = docs.select(F.col("id").alias("id_a"), F.col("sh").alias("sa"))
-    b = docs.select(F.col("id").alias("id_b"), F.col("sh").alias("sb"))
-    scored = pairs.join(a, "id_a").join(b, "id_b").select(
-        "book_id",
-        "id_a",
-        "id_b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).cast("double").alias("similarity"),
-    )
-    return scored.where(F.col("similarity") >= min_similarity)
+    docs = h.where(F.size("w") >= 3).select("id", "book_id", shingles.alias("sh")).transform(materialize)
+
+    keys = docs.select("id", "book_id", F.size("sh").alias("n"), F.explode(F.transform("sh", lambda s: F.xxhash64(s))).alias("key"))
+    held = keys.groupBy("book_id", "key").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    ordered = keys.join(held, ["book_id", "key"]).groupBy("book_id", "id", "n").agg(F.array_sort(F.collect_list(F.struct("held", "key"))).alias("shared"))
+    # ``rest``: the shared shingles from this one on, which bounds what a pair that first meets here has in common.
+    first = (
+        ordered.select("book_id", "id", "n", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("at", "x"))
+        .select("book_id", "id", "n", "x.key", (F.col("n_shared") - F.col("at")).alias("rest"))
+        .where(F.col("rest") >= min_similarity * F.col("n") - 1e-9)
+        .transform(materialize)
+    )
+    a = first.select("book_id", "key", F.col("id").alias("id_a"), F.col("n").alias("n_a"), F.col("rest").alias("rest_a"))
+    b = first.select("book_id", "key", F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("rest").alias("rest_b"))
+    need = min_similarity / (1 + min_similarity) * (F.col("n_a") + F.col("n_b")) - 1e-9
+    pairs = a.join(b, ["book_id", "key"]).where((F.col("id_a") < F.col("id_b")) & (F.least("rest_a", "rest_b") >= need)).select("book_id", "id_a", "id_b").distinct()
+
+    common = F.size(F.array_intersect("sa", "sb"))
+    scored = pairs.join(docs.select(F.col("id").alias("id_a"), F.col("sh").alias("sa")), "id_a").join(
+        docs.select(F.col("id").alias("id_b"), F.col("sh").alias("sb")), "id_b"
+    )
+    similarity = (common / (F.size("sa") + F.size("sb") - common)).cast("double")
+    return scored.select("book_id", "id_a", "id_b", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
 
 
 def _any_null(*cols: str) -> Column:

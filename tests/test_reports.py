@@ -1,4 +1,6 @@
 import datetime as dt
+import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -112,3 +114,29 @@ def test_merge_audits_on_a_stored_library(spark):
     }
     report = {r.file_id: (r.inserted, r.updated) for r in res.report.collect()}
     assert report == {3: (1, 2)}
+
+
+def test_near_duplicate_highlights_of_changed_texts(spark):
+    rnd, rows = random.Random(5), []
+    for book in (1, 2):
+        for _ in range(25):
+            words = ["in", "the", "end", *(f"w{rnd.randrange(40)}" for _ in range(rnd.randrange(0, 40)))]
+            for _ in range(3):
+                rows.append((len(rows), book, " ".join(words), rnd.choice(["highlight"] * 9 + ["note"])))
+                words = list(words)
+                words[rnd.randrange(len(words))] = "New"
+    rows += [(900, 1, None, "highlight"), (901, 1, "", "highlight"), (902, 1, "two words", "highlight")]
+    texts = {i: (book, text.lower().split()) for i, book, text, kind in rows if kind == "highlight" and text}
+    sets = {i: (book, {tuple(w[k : k + 3]) for k in range(len(w) - 2)}) for i, (book, w) in texts.items()}
+    expected = {}
+    for (i, (book, a)), (j, (other, b)) in itertools.combinations(sets.items(), 2):
+        if book == other and a and b and len(a & b) / len(a | b) >= 0.7:
+            expected[book, i, j] = len(a & b) / len(a | b)
+    found = analysis.near_duplicate_highlights(spark.createDataFrame(rows, "id long, book_id long, text string, type string"))
+    assert {(r.book_id, r.id_a, r.id_b): r.similarity for r in found.collect()} == expected and expected
+
+
+def test_export_overlap_counts_shared_keys_of_each_pair(spark):
+    rows = [(1, 7, "a"), (2, 7, "a"), (3, 7, "a"), (1, 7, "a"), (1, 7, "b"), (3, 7, "b"), (1, 8, "b"), (2, 9, "c"), (4, 9, "d")]
+    found = analysis.export_overlap_pairs(spark.createDataFrame(rows, "file_id long, book_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 1), (1, 3, 2), (2, 3, 1)}

@@ -100,21 +100,17 @@ def _shingles(text):
     return {" ".join(words[i : i + 3]) for i in range(len(words) - 2)}
 
 
-def test_near_duplicate_highlights_meet_the_allowed_error(spark, folder):
+def test_near_duplicate_highlights_equal_all_pairs(spark, folder):
     rows = [r for r in _highlights(spark, folder) if r[3] == "highlight"]
     sh = {r[0]: _shingles(r[2]) for r in rows}
-    must = set()
+    expected = {}
     for a in rows:
         for b in rows:
             if a[1] == b[1] and a[0] < b[0] and sh[a[0]] and sh[b[0]]:
                 s = len(sh[a[0]] & sh[b[0]]) / len(sh[a[0]] | sh[b[0]])
-                if s >= 0.9:
-                    must.add((a[0], b[0]))
-    got = {(r.id_a, r.id_b): r.similarity for r in q.near_duplicate_highlights(spark, folder).collect()}
-    assert must <= set(got)
-    for (a, b), s in got.items():
-        exact = len(sh[a] & sh[b]) / len(sh[a] | sh[b])
-        assert abs(s - exact) < 1e-12 and s >= 0.7
+                if s >= 0.7:
+                    expected[a[0], b[0]] = s
+    assert {(r.id_a, r.id_b): r.similarity for r in q.near_duplicate_highlights(spark, folder).collect()} == expected
 
 
 def test_text_variant_collisions_match_brute_force(spark, folder):
