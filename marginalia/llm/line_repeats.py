@@ -95,8 +95,10 @@ def _variants(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                 for x in shared.as_py():
                     of_line.setdefault(x["line_no"], set()).add(x["frame"])
                 for i, keys in of_line.items():
-                    words = words_of(all_lines[i])
+                    words = words_of(all_lines[i]) if i < len(all_lines) else []
                     places = sorted({j for key, start, stop in frames(words) if key in keys for j in range(start, stop)})
+                    if not places:  # the line is in another text with this doc_id
+                        continue
                     rows.append({
                         "hash": _hash(words), "at": {"doc_id": doc.as_py(), "line_no": i}, "words": b" ".join(words).decode("utf-8", "replace"),
                         "cuts": [{"place": j, "key": _hash(words[:j] + words[j + 1 :])} for j in places],
@@ -147,7 +149,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     A line goes if an earlier line, by doc_id and then by place, has the same words, or
     from LEAST_WORDS_NEAR words on all but one; it goes even if the earlier one goes too.
     Lines of under LEAST_WORDS words and LEAST_BYTES bytes are no repeats. Null texts have no lines, and rows
-    without a doc_id take no part.
+    without a doc_id take no part. Texts that share a doc_id count as one document: a place in
+    them stays if the line there is the first of its kind in any of them, so repeated rows stay alike.
     """
     lines = line_table(documents).transform(materialize)
     at = F.struct("doc_id", "line_no")
@@ -170,7 +173,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
             for text, lines in zip(batch.column("text"), batch.column("_lines"), strict=True):
                 text, gone = text.as_py(), set(lines.as_py() or ())
                 if gone:
-                    text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
+                    text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone or not counted_words(x))
                 out.append(text)
             return out
 

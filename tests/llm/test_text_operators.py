@@ -225,6 +225,15 @@ def test_repeated_lines_go(table):
     assert got == {0: (f"{line}\nfirst of all\n\nok", 0), 1: ("new line here", 1), 2: ("", 1), 3: (f"ok\n{text(12, 2)}", 1), 4: (None, 0), 5: ("", 0), 6: ("ok", 1)}
 
 
+def test_texts_with_one_doc_id_lose_no_unique_line(spark):
+    line, short = text(20, 41), "short"
+    near = " ".join(["new", *line.split()[1:]])
+    rows = [(1, line), (2, f"{text(12, 42)}\n{near}"), (2, text(15, 43)), (2, f"{text(12, 44)}\n{short}"), (3, text(9, 45)), (3, text(9, 45))]
+    cut = line_repeats.remove_repeated_lines(prepare(spark).createDataFrame(rows, "doc_id long, text string"))
+    expected = [(d, t.removesuffix(f"\n{near}")) for d, t in rows]
+    assert sorted((r.doc_id, r.text) for r in cut.collect()) == sorted(expected)
+
+
 def test_long_lines_without_spaces_repeat_too(table):
     footer, own = "版权所有，未经许可不得转载。", "今天的天气很好，我们去公园散步。"
     docs = table(f"{footer}\n目录", f"{own}\n{footer}\n目录", f"{'=' * 30}\nheading", f"{'-' * 30}\n{'=' * 30}\nheading")
