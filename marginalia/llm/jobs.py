@@ -97,10 +97,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _digests(encoder, ids):
-    texts = encoder.decode([x.tolist() for x in ids])
+    ids = [x.tolist() for x in ids]
+    listed = (" ".join(map(encoder.numerals.__getitem__, x)) for x in ids)
     return [
-        {"n_tokens": len(x), "ids_sha256": hashlib.sha256(" ".join(map(str, x.tolist())).encode()).hexdigest(), "decoded_sha256": hashlib.sha256(t.encode()).hexdigest()}
-        for x, t in zip(ids, texts, strict=True)
+        {"n_tokens": len(x), "ids_sha256": hashlib.sha256(n.encode()).hexdigest(), "decoded_sha256": hashlib.sha256(t.encode()).hexdigest()}
+        for x, n, t in zip(ids, listed, encoder.decode(ids), strict=True)
     ]
 
 

@@ -206,6 +206,15 @@ def test_quality_is_learned(table, spark):
     assert len(scores) == 302 and all((scores[i] >= 0.5) == (i % 3 != 0) for i in range(200, 300)) and 0 <= scores[300] == scores[301] <= 1
 
 
+def test_words_merged_together_equal_words_merged_alone():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        encoder = pieces.PieceEncoder(file.read())
+    rnd = random.Random(5)
+    words = [pieces.SPACE + "".join(rnd.choices("aeinrst\nA.é", k=rnd.randint(1, 20))) for _ in range(3000)]
+    ids, sizes = encoder.merge_together(words)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [encoder.merge(word) for word in words]
+
+
 def test_pieces_equal_the_library(table):
     import sentencepiece
 
