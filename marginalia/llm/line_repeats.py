@@ -77,8 +77,8 @@ def line_table(documents: DataFrame) -> DataFrame:
 
 def _with_possible_partner(first: DataFrame) -> DataFrame:
     """at and frame of the distinct lines that share a frame with a different line."""
-    framed = first.select("hash", "at", F.explode("frames").alias("frame"))
-    shared = framed.groupBy("frame").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a != b").select("frame")
+    framed = first.select("at", F.explode("frames").alias("frame"))
+    shared = framed.groupBy("frame").count().where("count > 1").select("frame")  # a line has a frame once only
     return framed.join(materialize(shared), "frame").select("at", "frame")
 
 
