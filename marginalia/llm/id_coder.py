@@ -1,8 +1,9 @@
 """Compress token ids: predictions of order 0 to 2 are mixed and drive a range coder.
 
 A frame holds the ids of a run of documents, cut into blocks of BLOCK ids. Each block
-starts with an empty model and has a checksum, so damage stays within it. All blocks of a
-frame are coded side by side, one id of each at a time, with numpy.
+starts with an empty model and has a checksum, so damage stays within it. One more
+checksum covers the header and tables before the blocks. All blocks of a frame are coded
+side by side, one id of each at a time, with numpy.
 
 For each id, the ids that last followed the same one and the same two ids are the
 predictions of order 1 and 2; how often they hold sets their weights in the mixture. The
@@ -16,8 +17,9 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"TIDS\x01"
+MAGIC = b"TIDS\x02"
 HEADER = struct.Struct("<5sIQIIB")
+CHECKSUM = struct.Struct("<I")
 BLOCK = 1024
 #: Slots of each context table of a block.
 SLOTS = 256
@@ -81,13 +83,17 @@ def _order0(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return present, share
 
 
+def _with_checksum(front: bytes) -> bytes:
+    return CHECKSUM.pack(zlib.crc32(front)) + front
+
+
 def encode_frame(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """A frame of ``ids``, the ids of the documents ``doc_ids`` one after another."""
     dtype = np.uint16 if ids.max(initial=0) < 65_535 else np.uint32
     head = HEADER.pack(MAGIC, len(doc_ids), len(ids), 0, 0, np.dtype(dtype).itemsize)
     tables = [np.asarray(doc_ids, "<i8").tobytes(), np.asarray(lengths, "<u4").tobytes()]
     if not len(ids):
-        return b"".join([head, *tables])
+        return _with_checksum(b"".join([head, *tables]))
     present, share = _order0(ids)
     start0, size0 = np.zeros(present[-1] + 1, np.int64), np.zeros(present[-1] + 1, np.int64)
     start0[present], size0[present] = np.cumsum(share) - share, share
@@ -121,15 +127,18 @@ def encode_frame(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> b
     parts = [out[i * room : i * room + n].tobytes() for i, n in enumerate(used.tolist())]
     sums = np.fromiter(map(zlib.crc32, parts), "<u4", blocks)
     head = HEADER.pack(MAGIC, len(doc_ids), len(ids), blocks, len(present), np.dtype(dtype).itemsize)
-    return b"".join([head, *tables, present.astype("<u4").tobytes(), share.astype("<u4").tobytes(), used.astype("<u4").tobytes(), sums.tobytes(), *parts])
+    tables += [x.astype("<u4").tobytes() for x in (present, share, used, sums)]
+    return b"".join([_with_checksum(b"".join([head, *tables])), *parts])
 
 
 def decode_frame(frame: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """doc_ids, lengths and ids of a frame. Raises ValueError if the frame or a block is damaged."""
-    magic, documents, count, blocks, distinct, width = HEADER.unpack_from(frame)
+    magic, documents, count, blocks, distinct, width = HEADER.unpack_from(frame, CHECKSUM.size)
     if magic != MAGIC:
         raise ValueError("not a frame of token ids")
-    at = HEADER.size
+    at = CHECKSUM.size + HEADER.size
+    if CHECKSUM.unpack_from(frame)[0] != zlib.crc32(frame[CHECKSUM.size : at + 12 * documents + 8 * (distinct + blocks)]):
+        raise ValueError("the header or tables of a frame are damaged")
 
     def take(kind: str, n: int) -> np.ndarray:
         nonlocal at

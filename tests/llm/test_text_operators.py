@@ -52,6 +52,16 @@ def test_damaged_block_is_noticed():
         id_coder.decode_frame(frame[:-9] + bytes([frame[-9] ^ 1]) + frame[-8:])
 
 
+@pytest.mark.parametrize("count", [0, 3000])
+def test_damage_before_the_blocks_is_noticed(count):
+    frame = id_coder.encode_frame(np.array([1]), np.array([count]), np.arange(count) % 700)
+    assert len(id_coder.decode_frame(frame)[2]) == count
+    front = id_coder.CHECKSUM.size + id_coder.HEADER.size + 12 + (8 * (700 + 3) if count else 0)
+    for i in range(front):
+        with pytest.raises(ValueError):
+            id_coder.decode_frame(frame[:i] + bytes([frame[i] ^ 4]) + frame[i + 1 :])
+
+
 def test_passages_match_a_search_for_every_window():
     rnd = random.Random(3)
     for _ in range(300):
