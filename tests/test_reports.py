@@ -2,6 +2,7 @@ import datetime as dt
 import itertools
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from marginalia import schemas
@@ -140,3 +141,26 @@ def test_export_overlap_counts_shared_keys_of_each_pair(spark):
     rows = [(1, 7, "a"), (2, 7, "a"), (3, 7, "a"), (1, 7, "a"), (1, 7, "b"), (3, 7, "b"), (1, 8, "b"), (2, 9, "c"), (4, 9, "d")]
     found = analysis.export_overlap_pairs(spark.createDataFrame(rows, "file_id long, book_id long, text string"))
     assert {tuple(r) for r in found.collect()} == {(1, 2, 1), (1, 3, 2), (2, 3, 1)}
+
+
+def test_superseded_highlights_of_all_lengths(spark):
+    rng = random.Random(5)
+    whole = "".join(rng.choice("ab \u00e9\u6f22\U0001f600") for _ in range(700))
+    texts = [whole, whole[::-1], "ab" * 90]
+    for length in (1, 2, 3, 7, 8, 15, 16, 31, 33, 64, 127, 128, 300, 699):
+        texts += [whole[at : at + length] for at in (0, (700 - length) // 2, 700 - length)]
+    texts = list(dict.fromkeys(texts))
+    rows = [(i, i % 2, text, "highlight") for i, text in enumerate(texts + texts[::-1])]
+    rows.append((999, 0, whole[5:50], "note"))
+    annotations = spark.createDataFrame(rows, "id long, book_id long, text string, type string")
+    expected = {(b, i, j) for i, b, s, k in rows for j, c, t, m in rows if b == c and s != t and s in t and k == m == "highlight"}
+    found = [tuple(r) for r in analysis.superseded_highlights(annotations).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_superseded_highlights_keep_few_marks_of_long_texts(spark):
+    rng = random.Random(6)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(20_000))
+    texts = pd.DataFrame({"id": [1], "book_id": [1], "text": [text], "len": [len(text)], "span": [128], "spans": [[128]]})
+    marks = pd.concat(analysis._text_marks([texts]))
+    assert 0 < len(marks) < len(text) / 20
