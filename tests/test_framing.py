@@ -99,3 +99,10 @@ def test_two_line_record_is_skipped_and_others_rejected(spark):
     }
     assert [r.rec_seq for r in staged.skipped.collect()] == [6]
     assert staged.mentions.count() == 0
+
+
+def test_framing_deals_the_text_out_once(spark):
+    ex = make_exports(spark, [(1, "device.txt", "clippings", DEVICE_TXT)])
+    plan = frame_clipping_records(ex)._jdf.queryExecution().optimizedPlan().toString()
+    # What is left to do reads stored pieces: no line is cut, and only pieces at borders of chunks are grouped.
+    assert "Window" not in plan and plan.count("collect_list") == 1
