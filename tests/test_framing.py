@@ -106,3 +106,12 @@ def test_framing_deals_the_text_out_once(spark):
     plan = frame_clipping_records(ex)._jdf.queryExecution().optimizedPlan().toString()
     # What is left to do reads stored pieces: no line is cut, and only pieces at borders of chunks are grouped.
     assert "Window" not in plan and plan.count("collect_list") == 1
+
+
+def test_valid_records_are_stored_without_a_second_copy(spark):
+    from marginalia.operators.extract import clipping_outcomes
+
+    ex = make_exports(spark, [(1, "device.txt", "clippings", DEVICE_TXT + "lone line")])
+    rows = clipping_outcomes(frame_clipping_records(ex), ex.files).collect()
+    assert {r.raw is None for r in rows if r.reason is None} == {True}
+    assert [r.raw for r in rows if r.reason == "too_few_lines"] == ["lone line"]
