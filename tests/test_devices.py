@@ -65,3 +65,18 @@ def test_personal_notes(spark):
     merged = spark.createDataFrame([(50, 7, "t")], "id long, book_id long, text string")
     got = devices.personal_notes(records, mentions, merged).collect()
     assert sorted(map(tuple, got)) == [(50, 7, "Good", 1), (50, 7, "good", 2)]
+
+
+def test_mentions_get_their_books_without_a_merge_of_annotations(spark, monkeypatch):
+    from marginalia.operators.extract import stage
+    from marginalia.plans import queries
+
+    from .conftest import make_exports
+    from .samples import DEVICE_TXT
+
+    staged = stage(make_exports(spark, [(1, "device.txt", "clippings", DEVICE_TXT)]), include_csv=False)
+    monkeypatch.setattr(queries, "_staged", lambda *_: staged)
+    monkeypatch.setattr(queries, "_files_of", lambda *_: "one device")
+    monkeypatch.setattr(queries, "_load_empty", None)
+    rows = queries._mentions_with_books_empty(spark, "one device").collect()
+    assert sorted((r.rec_seq, r.book_id) for r in rows) == [(1, 1), (3, 2), (4, 1)]
