@@ -112,6 +112,18 @@ def test_components_that_do_not_settle_are_replayed(spark, monkeypatch):
     assert _resolution(spark, mentions, []) == _plain_resolution(mentions, [])
 
 
+def test_repeated_titles_without_isbn_are_not_replayed(spark, monkeypatch):
+    """Clippings name a book with each annotation; only new titles and authors of a file need resolving."""
+    asked = []
+    resolve = books._resolve_ambiguous
+    monkeypatch.setattr(books, "_resolve_ambiguous", lambda mentions, stored: asked.append(mentions.count()) or resolve(mentions, stored))
+    titles = "(-,A,-) (-,B,y) (-,A,x) " + "(-,A,x) (-,B,y) (-,A,-) " * 20
+    changing = "(-,A,x) (-,A,y) (-,A,x)"
+    mentions = _mentions(f"(1,A,w) (1,B,-) (2,A,-) / {titles} / {changing}")
+    assert _resolution(spark, mentions, []) == _plain_resolution(mentions, [])
+    assert asked == [3 + 3 + 3]
+
+
 def test_match_books_against_fixed_catalogue(spark):
     catalogue = spark.createDataFrame([(5, "1", "A", ""), (3, "", "A", ""), (9, "2", "B", "")], BOOKS)
     m = spark.createDataFrame(
