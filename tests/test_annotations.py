@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginalia.functions.location import location_json
-from marginalia.operators.annotations import collapse, mention_existed, merge_rows, upsert
+from marginalia.operators.annotations import collapse, mention_existed, merge_rows, text_id, upsert
 
 ROWS = "file_id long, rec_seq long, book_id long, text string, location struct<pageStart:bigint,pageEnd:bigint,locationStart:bigint,locationEnd:bigint>, ts timestamp, origin string, type string"
 L1 = (1, None, None, None)
@@ -67,3 +67,14 @@ def test_mentions_exist_if_stored_or_seen_earlier_in_the_load(spark):
     merged, _ = upsert(mentions, stored)
     got = {(r.file_id, r.rec_seq): (r.book_id, r.existed) for r in mention_existed(mentions, merged).collect()}
     assert got == {(1, 1): (1, True), (1, 2): (1, False), (1, 3): (2, False), (2, 1): (1, True), (2, 2): (1, True)}
+
+
+def test_mentions_are_merged_without_their_texts(spark):
+    """Texts are added once, from the first mention of each annotation."""
+    stored = spark.createDataFrame([(7, 1, "old", L1, T, "o", "note"), (8, 1, "other", L1, T, "o", "note")], ROWS.replace("file_id long, rec_seq long", "id long"))
+    keys = [(1, 1, 1, "new"), (1, 2, 1, "old"), (1, 3, 2, "new"), (2, 1, 1, "new")]
+    mentions = spark.createDataFrame([(*key, E, T, "o", "note") for key in keys], ROWS)
+    short = mentions.withColumn("text_id", text_id("text")).drop("text")
+    merged, annotations = upsert(short, stored, texts=mentions.select("file_id", "rec_seq", "text"))
+    assert {(r.id, r.book_id, r.text, r.n_mentions) for r in merged.collect()} == {(7, 1, "old", 1), (9, 1, "new", 2), (10, 2, "new", 1)}
+    assert {(r.id, r.book_id, r.text, tuple(r.location)) for r in annotations.collect()} == {(7, 1, "old", E), (8, 1, "other", L1), (9, 1, "new", E), (10, 2, "new", E)}
