@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginalia.operators.annotations import KEY, with_text_id
+
 
 def library_by_device(files: DataFrame, mentions: DataFrame) -> DataFrame:
     """Per device: its files, its annotations, those no other device has, and those it had first.
 
-    ``mentions`` have book_id and text, the key of their annotation. Files without a device
+    ``mentions`` have book_id and text (or its id), the key of their annotation. Files without a device
     count as one device.
     """
-    held = mentions.join(files.select("file_id", "device"), "file_id").groupBy("book_id", "text", "device").agg(
+    held = with_text_id(mentions).join(files.select("file_id", "device"), "file_id").groupBy(*KEY, "device").agg(
         F.min(F.struct("file_id", "rec_seq")).alias("first")
     )
-    keys = held.groupBy("book_id", "text").agg(
+    keys = held.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_devices"), F.min(F.struct("first", "device")).alias("earliest")
     )
 

@@ -4,6 +4,7 @@ import random
 
 from marginalia import schemas
 from marginalia.operators import devices
+from marginalia.operators.annotations import text_id
 
 MENTION = f"file_id long, rec_seq long, book_id long, text string, location {schemas.LOCATION_DDL}"
 DEVICES = {1: "a", 2: "b", 3: None, 4: "a", 5: None, 6: "never read", 7: "c"}
@@ -37,6 +38,13 @@ def test_library_by_device(spark):
     assert sum(r.n_first for r in got) == len(held)
 
 
+def test_library_by_device_needs_no_texts(spark):
+    mentions = spark.createDataFrame(_mentions(1), MENTION)
+    short = mentions.select("file_id", "rec_seq", "book_id", text_id("text"))
+    whole, without = (devices.library_by_device(_files(spark), m).collect() for m in (mentions, short))
+    assert set(whole) == set(without)
+
+
 def test_popular_passages(spark):
     rows = _mentions(2)[:60]
     at = {}
