@@ -78,3 +78,13 @@ def test_mentions_are_merged_without_their_texts(spark):
     merged, annotations = upsert(short, stored, texts=mentions.select("file_id", "rec_seq", "text"))
     assert {(r.id, r.book_id, r.text, r.n_mentions) for r in merged.collect()} == {(7, 1, "old", 1), (9, 1, "new", 2), (10, 2, "new", 1)}
     assert {(r.id, r.book_id, r.text, tuple(r.location)) for r in annotations.collect()} == {(7, 1, "old", E), (8, 1, "other", L1), (9, 1, "new", E), (10, 2, "new", E)}
+
+
+def test_stored_annotations_keep_their_text(spark):
+    """Only new annotations ask for the text of a mention; an id that is stored twice still gives one row."""
+    stored = spark.createDataFrame([(7, 1, "old", L1, T, "o", "note")] * 2 + [(8, 1, "other", L1, T, "o", "note")] * 2, ROWS.replace("file_id long, rec_seq long", "id long"))
+    mentions = spark.createDataFrame([(1, 1, 1, "old", E, T, "p", "note"), (1, 2, 1, "new", E, T, "p", "note")], ROWS)
+    short = mentions.withColumn("text_id", text_id("text")).drop("text")
+    merged, annotations = upsert(short, stored, texts=mentions.where("text = 'new'").select("file_id", "rec_seq", "text"))
+    assert sorted((r.id, r.text) for r in merged.collect()) == [(7, "old"), (9, "new")]
+    assert sorted((r.id, r.text, r.origin) for r in annotations.collect()) == [(7, "old", "p"), (8, "other", "o"), (8, "other", "o"), (9, "new", "p")]
