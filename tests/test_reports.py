@@ -50,6 +50,9 @@ def test_repeated_export_files(spark):
     recs = frame_clipping_records(ex).select("file_id", "rec_seq", "raw")
     got = {(r.file_id, r.relation, r.earlier_file_id) for r in analysis.repeated_export_files(ex.files, lines, recs).collect()}
     assert got == {(2, "extends", 1), (3, "identical", 1), (4, "identical", 3)}
+    # Fingerprints do as well as the texts, which then need not move.
+    short = lines.select("file_id", "line_rank", analysis.fingerprint("line"))
+    assert got == {(r.file_id, r.relation, r.earlier_file_id) for r in analysis.repeated_export_files(ex.files, short, recs).collect()}
 
 
 def test_validate_library_flags_each_rule(spark):
