@@ -2,9 +2,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marginalia import schemas
 from marginalia.operators.extract import stage
 from marginalia.operators.numbering import dense_number, running_aggregate
-from marginalia.sources.clippings import clipping_file_lines, frame_clipping_records, frame_pieces
+from marginalia.sources.clippings import clipping_file_lines, concatenated_stream_lines, frame_clipping_records, frame_pieces
+from marginalia.sources.tables import Exports
 
 from .conftest import make_exports
 from .samples import DEVICE_TXT
@@ -115,3 +117,11 @@ def test_valid_records_are_stored_without_a_second_copy(spark):
     rows = clipping_outcomes(frame_clipping_records(ex), ex.files).collect()
     assert {r.raw is None for r in rows if r.reason is None} == {True}
     assert [r.raw for r in rows if r.reason == "too_few_lines"] == ["lone line"]
+
+
+def test_files_of_a_stream_join_at_their_ends_only(spark):
+    """Lines are numbered on from the last line of the file before; a file of one line joins both its neighbours."""
+    files = spark.createDataFrame([(i, f"{i}.txt", "clippings", None, None) for i in (1, 2, 3)], schemas.EXPORT_FILES)
+    lines = spark.createDataFrame([(1, 1, "a"), (1, 3, "b"), (1, 5, "c"), (2, 3, "d"), (3, 1, "e"), (3, 2, "f")], schemas.LINES)
+    stream = concatenated_stream_lines(Exports(files=files, clipping_lines=lines, csv_lines=lines.limit(0)))
+    assert sorted(map(tuple, stream.collect())) == [(0, 0, "a"), (0, 2, "b"), (0, 4, "cde"), (0, 5, "f")]
