@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginalia.plans.ingest import run_load
 from marginalia.schemas import REPORT
-from marginalia.session import materialize
 from marginalia.sources import tables
 from marginalia.sources.library import Library, LibraryStore
 
@@ -66,14 +65,11 @@ def start_ingest_stream(
         ).dropDuplicates(["file_id"])
         if arrived.limit(1).count() == 0:
             return
-        ids = arrived.select("file_id")
         first, last = arrived.agg(F.min("file_id"), F.max("file_id")).first()
-
-        def of_batch(lines: DataFrame) -> DataFrame:
-            # The range reaches the scan, which skips row groups of other files.
-            return materialize(lines.where(F.col("file_id").between(first, last)).join(ids, "file_id", "left_semi"), "lines")
-
-        exports = tables.Exports(files=arrived, clipping_lines=of_batch(clipping_lines), csv_lines=of_batch(csv_lines))
+        # Lines are read where they are: the range reaches the scan, which skips row groups of other files,
+        # and staging takes those of the listed files only.
+        of_batch = F.col("file_id").between(first, last)
+        exports = tables.Exports(files=arrived, clipping_lines=clipping_lines.where(of_batch), csv_lines=csv_lines.where(of_batch))
         run_load(spark, exports, store, initial=initial, label=label)
 
     writer = files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_location)

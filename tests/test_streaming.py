@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from marginalia.plans.ingest import annotation_rows, run_load
@@ -33,6 +35,7 @@ def test_stream_in_several_batches_equals_batch_and_survives_restart(spark):
 
     run()
     assert store.commits().count() == 3
+    assert not list(Path(root).parent.glob("lines-*"))  # batches read the lines where they are
     batch = LibraryStore(spark, f"{root}/batch")
     run_load(spark, ex, batch)
     assert sorted(annotation_rows(store.read()).collect()) == sorted(annotation_rows(batch.read()).collect())
