@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginalia.functions.location import location_json
-from marginalia.operators.annotations import collapse, mention_existed, merge_rows, text_id, upsert
+from marginalia.operators.annotations import collapse, mention_existed, merge_rows, text_id, texts_of_first_mentions, upsert
 
 ROWS = "file_id long, rec_seq long, book_id long, text string, location struct<pageStart:bigint,pageEnd:bigint,locationStart:bigint,locationEnd:bigint>, ts timestamp, origin string, type string"
 L1 = (1, None, None, None)
@@ -88,3 +88,11 @@ def test_stored_annotations_keep_their_text(spark):
     merged, annotations = upsert(short, stored, texts=mentions.where("text = 'new'").select("file_id", "rec_seq", "text"))
     assert sorted((r.id, r.text) for r in merged.collect()) == [(7, "old"), (9, "new")]
     assert sorted((r.id, r.text, r.origin) for r in annotations.collect()) == [(7, "old", "p"), (8, "other", "o"), (8, "other", "o"), (9, "new", "p")]
+
+
+def test_only_first_mentions_give_their_text(spark):
+    places = [(1, 1), (1, 8), (1, 9), (1, 32_768), (1, 32_769), (1, 70_000), (2, 1), (3, 5)]
+    texts = spark.createDataFrame([(*place, f"text {place}") for place in places], "file_id long, rec_seq long, text string")
+    firsts = [(1, 1), (1, 9), (1, 32_768), (1, 70_000), (3, 5)]
+    new = spark.createDataFrame(firsts, "first_file_id long, first_rec_seq long")
+    assert sorted(map(tuple, texts_of_first_mentions(new, texts).collect())) == [(*place, f"text {place}") for place in firsts]
