@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginalia.functions.location import location_json
-from marginalia.operators.annotations import collapse, mention_existed, merge_rows, text_id, texts_of_first_mentions, upsert
+from marginalia.operators.annotations import collapse, mention_existed, merge_keys, merge_rows, text_id, texts_of_first_mentions, upsert
 
 ROWS = "file_id long, rec_seq long, book_id long, text string, location struct<pageStart:bigint,pageEnd:bigint,locationStart:bigint,locationEnd:bigint>, ts timestamp, origin string, type string"
 L1 = (1, None, None, None)
@@ -96,3 +96,11 @@ def test_only_first_mentions_give_their_text(spark):
     firsts = [(1, 1), (1, 9), (1, 32_768), (1, 70_000), (3, 5)]
     new = spark.createDataFrame(firsts, "first_file_id long, first_rec_seq long")
     assert sorted(map(tuple, texts_of_first_mentions(new, texts).collect())) == [(*place, f"text {place}") for place in firsts]
+
+
+def test_touched_keys_have_ids_without_texts(spark):
+    stored = spark.createDataFrame([(7, 1, "old", L1, T, "o", "note")], ROWS.replace("file_id long, rec_seq long", "id long"))
+    mentions = spark.createDataFrame([(1, 1, 1, "old", E, T, "o", "note"), (1, 2, 1, "new", E, T, "o", "note")], ROWS)
+    keys = merge_keys(mentions.withColumn("text_id", text_id("text")).drop("text"), stored)
+    assert "text" not in keys.columns
+    assert {(r.id, r.stored_id, r.first_rec_seq) for r in keys.collect()} == {(7, 7, 1), (8, None, 2)}
