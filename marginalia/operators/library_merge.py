@@ -81,10 +81,16 @@ def merge_duplicate_books(library: Library) -> MergedLibrary:
         F.col("id").alias("old_book_id"), "book_id"
     ).unionByName(nameless.select(F.col("id").alias("old_book_id"), F.col("id").alias("book_id"))).transform(materialize)
 
-    notes = library.annotations
-    orphans = notes.join(book_map.select(F.col("old_book_id").alias("book_id")), "book_id", "left_anti")
-    moved = notes.withColumnRenamed("book_id", "old_book_id").join(book_map, "old_book_id").drop("old_book_id")
-    annotations = ann.merge_repeats(moved).unionByName(orphans)
+    notes = ann.with_text_id(library.annotations)
+    # The few books that annotations name but the library lacks are stored, so that no text moves to tell them apart.
+    unknown = notes.select("book_id").distinct().join(book_map.select(F.col("old_book_id").alias("book_id")), "book_id", "left_anti")
+    unknown = unknown.withColumnRenamed("book_id", "unknown_id").transform(materialize, "unknown", rows=0)
+    orphans = notes.join(unknown, F.col("book_id").eqNullSafe(F.col("unknown_id")), "left_semi").drop("text_id")
+    short = notes.drop("text").withColumnRenamed("book_id", "old_book_id")
+    merged_notes = ann.merge_repeats(short.join(book_map, "old_book_id"))
+    # An annotation keeps the text of its lowest id: texts move once, to the rows that stay.
+    texts = notes.select("id", "text_id", "text").dropDuplicates(["id", "text_id"])
+    annotations = merged_notes.join(texts, ["id", "text_id"]).drop("text_id").unionByName(orphans)
     return MergedLibrary(Library(books=books, annotations=annotations), book_map.where("old_book_id != book_id"))
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginalia.functions.location import location_json
-from marginalia.operators.annotations import collapse, mention_existed, merge_keys, merge_rows, text_id, texts_of_first_mentions, upsert
+from marginalia.operators.annotations import collapse, mention_existed, merge_keys, merge_repeats, merge_rows, text_id, texts_of_first_mentions, upsert
 
 ROWS = "file_id long, rec_seq long, book_id long, text string, location struct<pageStart:bigint,pageEnd:bigint,locationStart:bigint,locationEnd:bigint>, ts timestamp, origin string, type string"
 L1 = (1, None, None, None)
@@ -104,3 +104,9 @@ def test_touched_keys_have_ids_without_texts(spark):
     keys = merge_keys(mentions.withColumn("text_id", text_id("text")).drop("text"), stored)
     assert "text" not in keys.columns
     assert {(r.id, r.stored_id, r.first_rec_seq) for r in keys.collect()} == {(7, 7, 1), (8, None, 2)}
+
+
+def test_repeats_merge_without_their_texts(spark):
+    rows = [(4, 1, "a", L2, T, "", "note"), (3, 1, "a", L1, T, "o", "note"), (5, 2, "a", L2, T, "p", "note")]
+    notes = spark.createDataFrame(rows, ROWS.replace("file_id long, rec_seq long", "id long")).withColumn("text_id", text_id("text")).drop("text")
+    assert {(r.id, r.book_id, tuple(r.location), r.origin) for r in merge_repeats(notes).collect()} == {(3, 1, L1, "o"), (5, 2, L2, "p")}
